@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.operators import merge, metrics, prepare, reports
+from mailpulse.plans import rebuild, refresh, report
 from mailpulse.operators.reports import ReportFilter
-from mailpulse.sources import schema
+from mailpulse.sources import detail, schema
+from mailpulse.sources.store import TableStore, new_version
+from mailpulse.sources.workspace import scratch_path
 from mailpulse.sources import tables
 from mailpulse.sources.tables import MetricTables, read_table
 
@@ -285,3 +288,79 @@ def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder).daily
     new = metrics.metrics_daily(_second_half_2025(spark, folder))
     return merge.stamp_audit(stored, merge.upsert_daily(stored, new), AUDIT_RUN_TS)
+
+
+# -------------------------------------------------------------------- plans
+
+LAST_QUARTER_2025 = (dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+DETAIL_WINDOW = (dt.date(2024, 11, 15), dt.date(2025, 2, 10))
+
+
+def _new_store(spark: SparkSession, name: str) -> TableStore:
+    return TableStore(spark, scratch_path(spark, name))
+
+
+def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    published = rebuild.full_rebuild(_contacts(spark, folder), _new_store(spark, "full_rebuild"))
+    return published.daily
+
+
+def rebuild_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A rebuild that resumes under its version if it was stopped before."""
+    store = _new_store(spark, "rebuild_after_stop")
+    version = new_version()
+    published = rebuild.full_rebuild(_contacts(spark, folder), store, version=version)
+    return published.daily
+
+
+def write_metric_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    names = (rebuild.DAILY, rebuild.DOMAINS, rebuild.HISTORY)
+    published = rebuild.full_rebuild(
+        _contacts(spark, folder), _new_store(spark, "write_metric_parquet"), tables=names
+    )
+    return rebuild.table_row_counts(published, list(names))
+
+
+def export_detail(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "export_detail")
+    detail.write_detail(detail.detail_rows(_contacts(spark, folder)), path)
+    return detail.scan_detail(spark, path)
+
+
+def scan_detail_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "detail")
+    detail.write_detail(detail.detail_rows(_contacts(spark, folder)), path)
+    return detail.scan_detail(spark, path, *DETAIL_WINDOW)
+
+
+def _refresh(spark: SparkSession, folder: str, compat: bool) -> DataFrame:
+    store = _new_store(spark, "incremental_refresh")
+    refresh.adopt_tables(store, _stored(spark, folder))
+    published = refresh.incremental_refresh(
+        _contacts(spark, folder), store, *LAST_QUARTER_2025, compat=compat
+    )
+    return published.daily
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh(spark, folder, compat=False)
+
+
+def incremental_refresh_compat(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh(spark, folder, compat=True)
+
+
+def refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_replay(_contacts(spark, folder), read_table(spark, folder, "refresh_runs"))
+
+
+def range_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report.range_report(_contacts(spark, folder), BDR_FIRST_HALF_2025)
+
+
+def history_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report.history_report(_stored(spark, folder))
+
+
+def report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return report.report_batch(_contacts(spark, folder), read_table(spark, folder, "report_requests"))
