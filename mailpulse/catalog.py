@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailpulse.operators import merge, metrics, prepare, reports
+from mailpulse.operators import approx, groups, merge, metrics, prepare, reports
 from mailpulse.plans import rebuild, refresh, report
 from mailpulse.operators.reports import ReportFilter
 from mailpulse.sources import detail, schema
@@ -364,3 +364,29 @@ def history_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:
     return report.report_batch(_contacts(spark, folder), read_table(spark, folder, "report_requests"))
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_metrics_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_metrics_daily(prepare.classify(_contacts(spark, folder)))
+
+
+def approx_unique_emails_total(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_unique_emails_total(prepare.classify(_contacts(spark, folder)))
+
+
+def approx_range_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_range_kpis(_bdr_selection(spark, folder))
+
+
+def approx_top_duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_addresses(prepare.classify(_contacts(spark, folder)), min_share=0.0005)
+
+
+# ------------------------------------------------------------------ groups
+
+
+def locator_contact_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return groups.locator_contact_groups(prepare.classify(_contacts(spark, folder)))
