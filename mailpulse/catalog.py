@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailpulse.operators import approx, groups, merge, metrics, prepare, reports
+from mailpulse.operators import approx, forecast, groups, merge, metrics, prepare, propensity, reports
 from mailpulse.plans import rebuild, refresh, report
 from mailpulse.operators.reports import ReportFilter
 from mailpulse.sources import detail, schema
@@ -390,3 +390,14 @@ def approx_top_duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 def locator_contact_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.locator_contact_groups(prepare.classify(_contacts(spark, folder)))
+
+
+# ------------------------------------------------------------- modelling
+
+
+def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.daily_volume_forecast(metrics.metrics_daily(_contacts(spark, folder)))
+
+
+def engagement_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity.engagement_propensity(prepare.classify(_contacts(spark, folder)))
