@@ -4,8 +4,8 @@ Two addresses are linked when rows with the same locator carry them. The
 groups are the connected components of that graph. Listing every pair of
 addresses within a locator would grow with the square of the booking size
 (the agency mailbox alone shares locators with a large share of all
-guests), so the graph is kept bipartite instead: one edge per distinct
-(address, locator) pair, with addresses and locators as nodes.
+guests), so each locator is contracted to a star around its smallest
+address instead: one edge per distinct (address, locator) pair.
 
 Components are found with the alternating large-star / small-star
 algorithm of Kiveris et al., "Connected Components in MapReduce and
@@ -25,11 +25,6 @@ from pyspark.sql import functions as F
 
 from mailpulse.sources.workspace import cut_lineage
 
-# Node ids: addresses sort before locators, so a component's smallest node
-# is always an address.
-_ADDRESS, _LOCATOR = "a:", "l:"
-
-
 def _min_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.min("dst").alias("m"))
 
@@ -93,31 +88,33 @@ def locator_contact_groups(classified: DataFrame, locator_column: str = "Localiz
     of the group by code point, group_size the number of addresses in it.
     NULL and empty locators never link; an address sharing no locator is a
     group of one.
+
+    Each locator is first contracted to a star: every address on it is
+    linked to the locator's smallest address (a grouped minimum joined
+    back, one edge per address and locator, never a pair per two
+    addresses). Those edges connect exactly the same addresses as the
+    locators do, and only addresses that share a booking with another
+    address take part in the iterative rounds.
     """
     loc = F.col(f"`{locator_column}`")
     keyed = classified.where(F.col("key").isNotNull())
-    edges = (
+    memberships = (
         keyed.where(loc.isNotNull() & (loc != F.lit("")))
-        .select(
-            F.concat(F.lit(_ADDRESS), F.col("key")).alias("src"),
-            F.concat(F.lit(_LOCATOR), loc).alias("dst"),
-        )
+        .select(F.col("key"), loc.alias("_locator"))
         .distinct()
     )
+    smallest = memberships.groupBy("_locator").agg(F.min("key").alias("_first"))
+    edges = (
+        memberships.join(smallest, "_locator")
+        .where(F.col("key") != F.col("_first"))
+        .select(F.col("key").alias("src"), F.col("_first").alias("dst"))
+    )
     labels = connected_components(edges)
     addresses = keyed.select(F.col("key").alias("email")).distinct()
-    labelled = (
-        addresses.join(
-            labels.where(F.col("node").startswith(_ADDRESS)).select(
-                F.expr(f"substring(node, {len(_ADDRESS) + 1})").alias("email"),
-                F.expr(f"substring(label, {len(_ADDRESS) + 1})").alias("label"),
-            ),
-            "email",
-            "left",
-        )
-        # An address outside every edge, or the centre of its own star, is its own label.
-        .withColumn("label", F.coalesce("label", "email"))
-    )
+    labelled = addresses.join(
+        labels.select(F.col("node").alias("email"), "label"), "email", "left"
+    ).withColumn("label", F.coalesce("label", "email"))
+    # A component's centre has no edge of its own and labels itself.
     sizes = labelled.groupBy("label").agg(
         F.min("email").alias("group_id"), F.count(F.lit(1)).alias("group_size")
     )
