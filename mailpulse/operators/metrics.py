@@ -163,6 +163,9 @@ def email_history(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> Data
     )
 
 
+DIMENSION_KEYS = ["email", "agency", "Destination", "condactivacion", "Localizador", "metric_date"]
+
+
 def occurrences_by_dimension(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Rows per lower-cased raw address, four dimensions and creation day.
 
@@ -178,14 +181,27 @@ def occurrences_by_dimension(df: DataFrame, cols: ContactColumns = DEFAULT_COLUM
         F.col(f"`{cols.locator}`").alias("Localizador"),
         F.col("metric_date"),
     ]
-    return (
-        c.select(keys)
-        .dropna()
-        .groupBy("email", "agency", "Destination", "condactivacion", "Localizador", "metric_date")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+    return _count_dimensions(c.select(keys))
+
+
+def occurrences_from_detail(detail: DataFrame) -> DataFrame:
+    """The same counts from the detail dataset, which holds these columns."""
+    return _count_dimensions(
+        detail.select(
+            F.lower("Email").alias("email"),
+            "agency",
+            "Destination",
+            "condactivacion",
+            "Localizador",
+            F.col("Fecha_de_creacion").alias("metric_date"),
+        )
     )
 
 
+def _count_dimensions(keys: DataFrame) -> DataFrame:
+    return keys.dropna().groupBy(*DIMENSION_KEYS).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def monthly_metrics(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Email-quality counts per calendar month, distinct keys over the month."""
     c = dated(classify(df, cols)).withColumn("year", F.year("metric_date")).withColumn(

@@ -258,18 +258,21 @@ def flag_duplicates(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> Da
     """Every row plus ``is_duplicate``: its valid key is on more than one row.
 
     The first occurrence is flagged too. Repeated keys are found with an
-    aggregation joined back on the key. Rows without a valid key never
-    join (their key is NULL), so the large set of empty and invalid rows
-    does not pile onto one join task; adaptive execution splits a hot key's
-    partition on the probe side. The count table grows with the data and is
-    never forced into a broadcast.
+    aggregation (only keys are shuffled) and joined back on the key. Rows
+    without a valid key never take part in the join: in a shuffle join they
+    would all share the NULL key and land in one task, so they are flagged
+    false directly and unioned back. Adaptive execution splits a hot key's
+    partition on the probe side. The repeated-key table grows with the data
+    and is never forced into a broadcast.
     """
     c = classify(df, cols)
+    source_cols = [_col(x) for x in df.columns]
     repeated = filter_repeated(key_occurrences(c)).select(
         F.col("email").alias("_repeated_key"), F.lit(True).alias("_repeated")
     )
-    joined = c.join(repeated, c["key"] == repeated["_repeated_key"], "left")
-    return joined.select(
-        *[_col(x) for x in df.columns],
-        F.coalesce(F.col("_repeated"), F.lit(False)).alias("is_duplicate"),
+    keyed = c.where(F.col("key").isNotNull())
+    joined = keyed.join(repeated, keyed["key"] == repeated["_repeated_key"], "left").select(
+        *source_cols, F.coalesce(F.col("_repeated"), F.lit(False)).alias("is_duplicate")
     )
+    unkeyed = c.where(F.col("key").isNull()).select(*source_cols, F.lit(False).alias("is_duplicate"))
+    return joined.unionByName(unkeyed)

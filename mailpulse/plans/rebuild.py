@@ -5,8 +5,9 @@ first, as the ``day_keys`` table; the daily metrics, daily domain counts
 and per-address history are then aggregated from that written table, so
 no later step re-reads or re-classifies the source and a lost executor
 only costs the rollup partitions it held, not the whole lineage. The
-per-address dimension counts and the detail export need the raw rows and
-read the source again, each in a single pass.
+detail export needs the raw rows and reads the source a second time; the
+per-address dimension counts are then aggregated from the written detail
+table, which holds exactly the columns they need.
 
 Every table goes into a new version of a ``TableStore`` and the version
 is committed only when all of them are written, so readers switch from
@@ -80,7 +81,7 @@ SCHEMAS = {
 
 PARTITIONS = {DETAIL: ["year", "month"]}
 
-ALL_TABLES = (DAY_KEYS, DAILY, DOMAINS, HISTORY, OCCURRENCES, DETAIL)
+ALL_TABLES = (DAY_KEYS, DAILY, DOMAINS, HISTORY, DETAIL, OCCURRENCES)
 
 
 def _utc_now() -> dt.datetime:
@@ -161,12 +162,22 @@ def full_rebuild(
     )
     write(DOMAINS, lambda: metrics.domains_from_rollup(day_keys))
     write(HISTORY, lambda: metrics.history_from_rollup(day_keys))
-    write(OCCURRENCES, lambda: metrics.occurrences_by_dimension(df, cols))
+    # The dimension counts read the written detail table (narrower than the
+    # source and already cut to dated rows) instead of scanning the source again.
     write(DETAIL, lambda: detail_rows(df, cols))
+    write(OCCURRENCES, lambda: metrics.occurrences_from_detail(_detail_table(store, version, cols, df)))
     store.commit(version)
     return Published(store, version)
 
 
+def _detail_table(store: TableStore, version: str, cols: ContactColumns, df: DataFrame) -> DataFrame:
+    """The version's written detail table, or the source's detail rows if it
+    is not part of this run."""
+    if DETAIL in store.finished_tables(version):
+        return store.read(DETAIL, DETAIL_SCHEMA, version=version)
+    return detail_rows(df, cols)
+
+
 def table_row_counts(published: Published, names: list[str]) -> DataFrame:
     """(table_name, rows) of published tables, counted by reading them back."""
     parts = [

@@ -31,6 +31,7 @@ from mailpulse.plans.rebuild import (
     HISTORY,
     OCCURRENCES,
     Published,
+    _detail_table,
     _writer,
 )
 from mailpulse.sources.detail import detail_rows
@@ -126,8 +127,8 @@ def incremental_refresh(
                 stored_history, conform(metrics.history_from_rollup(rollup), HISTORY_SCHEMA)
             ),
         )
-    write(OCCURRENCES, lambda: metrics.occurrences_by_dimension(df, cols))
     write(DETAIL, lambda: detail_rows(df, cols))
+    write(OCCURRENCES, lambda: metrics.occurrences_from_detail(_detail_table(store, version, cols, df)))
     store.commit(version)
     return Published(store, version)
 

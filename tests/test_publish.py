@@ -116,3 +116,19 @@ def test_refresh_is_idempotent(spark, scratch, data_root):
     for name in (rebuild.DOMAINS, rebuild.HISTORY):
         assert _sorted(a.table(name)) == _sorted(b.table(name))
     assert _sorted(a.daily) == _sorted(b.daily)
+
+
+def test_published_tables_equal_reference_sql(spark, scratch, data_root):
+    from mailpulse.operators import metrics_sql
+    from mailpulse.plans import plans_sql
+    from mailpulse.sources.schema import HISTORY_SCHEMA, conform
+    from tests.frames import assert_same, duck
+
+    folder = f"{data_root}/sf0.001"
+    out = rebuild.full_rebuild(read_table(spark, folder, "contact_rows"), TableStore(spark, f"{scratch}/s"))
+    con = duck(folder)
+    assert_same(out.daily, con, metrics_sql.METRICS_DAILY)
+    assert_same(out.table(rebuild.DOMAINS), con, metrics_sql.DOMAINS_DAILY)
+    assert_same(conform(out.table(rebuild.HISTORY), HISTORY_SCHEMA), con, metrics_sql.EMAIL_HISTORY)
+    assert_same(out.table(rebuild.OCCURRENCES), con, metrics_sql.OCCURRENCES_BY_DIMENSION)
+    assert_same(out.table(rebuild.DETAIL), con, plans_sql.DETAIL_EXPORT)
