@@ -34,9 +34,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     m = _min_neighbour(both).withColumn("m", F.least("m", "src"))
     out = both.join(m, "src").where(F.col("dst") > F.col("src"))
+    # Duplicates are removed by the small-star step that always follows.
     return out.select(F.col("dst").alias("src"), F.col("m").alias("dst")).where(
         F.col("src") != F.col("dst")
-    ).distinct()
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -56,9 +57,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no edge points at a node that itself points elsewhere."""
-    sources = edges.select(F.col("src").alias("dst")).distinct()
-    return edges.join(sources, "dst", "left_semi").isEmpty()
+    """True when no node is both the source and the target of an edge.
+
+    One aggregation over the nodes, partially combined before its shuffle.
+    """
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in"))
+    )
+    both = ends.groupBy("node").agg(F.max("out").alias("out"), F.max("in").alias("in"))
+    return both.where((F.col("out") == 1) & (F.col("in") == 1)).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -97,12 +104,13 @@ def locator_contact_groups(classified: DataFrame, locator_column: str = "Localiz
     address take part in the iterative rounds.
     """
     loc = F.col(f"`{locator_column}`")
-    keyed = classified.where(F.col("key").isNotNull())
-    memberships = (
-        keyed.where(loc.isNotNull() & (loc != F.lit("")))
-        .select(F.col("key"), loc.alias("_locator"))
+    # The source is read once: every distinct (address, locator) pair.
+    pairs = cut_lineage(
+        classified.where(F.col("key").isNotNull())
+        .select(F.col("key"), F.when(loc != F.lit(""), loc).alias("_locator"))
         .distinct()
     )
+    memberships = pairs.where(F.col("_locator").isNotNull())
     smallest = memberships.groupBy("_locator").agg(F.min("key").alias("_first"))
     edges = (
         memberships.join(smallest, "_locator")
@@ -110,7 +118,7 @@ def locator_contact_groups(classified: DataFrame, locator_column: str = "Localiz
         .select(F.col("key").alias("src"), F.col("_first").alias("dst"))
     )
     labels = connected_components(edges)
-    addresses = keyed.select(F.col("key").alias("email")).distinct()
+    addresses = pairs.select(F.col("key").alias("email")).distinct()
     labelled = addresses.join(
         labels.select(F.col("node").alias("email"), "label"), "email", "left"
     ).withColumn("label", F.coalesce("label", "email"))
