@@ -178,6 +178,23 @@ def _detail_table(store: TableStore, version: str, cols: ContactColumns, df: Dat
     return detail_rows(df, cols)
 
 
+def create_metric_tables(store: TableStore) -> Published:
+    """Publish empty tables with their fixed schemas if the store has none yet.
+
+    Returns the current version, which is the new empty one only when the
+    store was empty.
+    """
+    current = store.current_version()
+    if current is not None:
+        return Published(store, current)
+    spark = store.spark
+    version = new_version()
+    for name in ALL_TABLES:
+        store.write(version, name, spark.createDataFrame([], SCHEMAS[name]), PARTITIONS.get(name))
+    store.commit(version)
+    return Published(store, version)
+
+
 def table_row_counts(published: Published, names: list[str]) -> DataFrame:
     """(table_name, rows) of published tables, counted by reading them back."""
     parts = [

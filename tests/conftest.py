@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from mailpulse.session import with_recommended_conf
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -20,7 +22,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        with_recommended_conf(SparkSession.builder).master("local[*]")
         .appName("mailpulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -132,3 +132,12 @@ def test_published_tables_equal_reference_sql(spark, scratch, data_root):
     assert_same(conform(out.table(rebuild.HISTORY), HISTORY_SCHEMA), con, metrics_sql.EMAIL_HISTORY)
     assert_same(out.table(rebuild.OCCURRENCES), con, metrics_sql.OCCURRENCES_BY_DIMENSION)
     assert_same(out.table(rebuild.DETAIL), con, plans_sql.DETAIL_EXPORT)
+
+
+def test_create_metric_tables_only_when_missing(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    empty = rebuild.create_metric_tables(store)
+    for name in rebuild.ALL_TABLES:
+        assert empty.table(name).count() == 0
+    full = rebuild.full_rebuild(contacts(spark), store)
+    assert rebuild.create_metric_tables(store).version == full.version
