@@ -19,7 +19,8 @@ How state and output work:
   batch id. A batch replayed after a failure rewrites the same folder with
   the same rows, so the sink is idempotent.
 - Readers take, for every group, the row of the latest batch
-  (``latest_values``).
+  (``latest_values``). ``compact`` folds the batches into a committed
+  snapshot, so reads stay proportional to the table, not to the stream's age.
 
 The daily metrics need distinct addresses per day, which a streaming
 aggregation cannot count directly; the stream keeps the (day, address)
@@ -34,6 +35,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,14 +80,32 @@ def _write_batch(table: StreamTable):
     return write
 
 
-def latest_values(spark: SparkSession, table: StreamTable) -> DataFrame:
-    """The current value of every group: its row from the latest batch."""
-    schema = StructType(list(table.schema.fields))
-    updates = (
-        spark.read.schema(schema.add("batch_id", "long"))
+def _committed_snapshot(spark: SparkSession, table: StreamTable) -> int | None:
+    try:
+        log = spark.read.schema("through long").json(f"{table.path}/snapshots/_committed")
+    except AnalysisException:
+        return None
+    return log.agg(F.max("through")).first()[0]
+
+
+def _updates(spark: SparkSession, table: StreamTable) -> DataFrame:
+    return (
+        spark.read.schema(StructType(list(table.schema.fields)).add("batch_id", "long"))
         .option("basePath", f"{table.path}/updates")
         .parquet(f"{table.path}/updates")
     )
+
+
+def _latest(spark: SparkSession, table: StreamTable, upto: int | None = None) -> DataFrame:
+    updates = _updates(spark, table)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    base = _committed_snapshot(spark, table)
+    if base is not None:
+        snapshot = spark.read.schema(table.schema).parquet(f"{table.path}/snapshots/through={base}")
+        updates = updates.where(F.col("batch_id") > base).unionByName(
+            snapshot.withColumn("batch_id", F.lit(base).cast("long"))
+        )
     values = [f.name for f in table.schema.fields if f.name not in table.keys]
     latest = updates.groupBy(*table.keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
@@ -93,6 +113,36 @@ def latest_values(spark: SparkSession, table: StreamTable) -> DataFrame:
     return latest.select(*table.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def latest_values(spark: SparkSession, table: StreamTable) -> DataFrame:
+    """The current value of every group: its row from the latest batch.
+
+    Reads the latest committed snapshot, if any, and only the batches after it.
+    """
+    return _latest(spark, table)
+
+
+def compact(spark: SparkSession, table: StreamTable) -> int | None:
+    """Fold every batch written so far into one snapshot; return its batch id.
+
+    The snapshot is committed only after it is completely written; readers
+    switch to it then and keep reading the batch folders until that moment.
+    Batch folders covered by a committed snapshot are no longer read and
+    may be removed by whoever manages the storage. Safe to run while the
+    stream writes newer batches.
+    """
+    last = _updates(spark, table).agg(F.max("batch_id")).first()[0]
+    current = _committed_snapshot(spark, table)
+    if last is None or (current is not None and current >= last):
+        return current
+    _latest(spark, table, upto=last).write.mode("overwrite").parquet(
+        f"{table.path}/snapshots/through={last}"
+    )
+    spark.createDataFrame([(last,)], "through long").coalesce(1).write.mode("append").json(
+        f"{table.path}/snapshots/_committed"
+    )
+    return last
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:

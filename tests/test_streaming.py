@@ -63,3 +63,17 @@ def test_detail_stream_writes_each_row_once(spark, src, tmp_path):
     _land(src, landing, 3, SLICES)
     jobs.run_to_end(jobs.start_detail_export(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
     assert _sorted(jobs.read_detail_export(spark, out)) == _sorted(detail_rows(src))
+
+
+def test_compaction_keeps_the_latest_values(spark, src, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(src, landing, 1, 2)
+    jobs.run_to_end(jobs.start_email_history(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
+    before = _sorted(jobs.read_email_history(spark, out))
+    through = jobs.compact(spark, jobs.history_table(out))
+    assert through is not None
+    assert _sorted(jobs.read_email_history(spark, out)) == before
+    assert jobs.compact(spark, jobs.history_table(out)) == through
+    _land(src, landing, 3, SLICES)
+    jobs.run_to_end(jobs.start_email_history(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
+    assert _sorted(jobs.read_email_history(spark, out)) == _sorted(metrics.email_history(src))
