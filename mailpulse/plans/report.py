@@ -204,8 +204,15 @@ def report_batch(
 
 
 def _tag(df: DataFrame, batch: list, cols: ContactColumns) -> DataFrame:
-    matches = F.array(*[F.when(_request_predicate(df, r, cols), F.lit(r.request_id)) for r in batch])
-    c = classify(df, cols)
-    return c.select(
-        F.explode(F.filter(matches, lambda x: x.isNotNull())).alias("request_id"), "key", "present"
+    # A one-element array per satisfied request, concatenated: built-in array
+    # functions keep the predicates inside generated code (a lambda-based
+    # array filter would evaluate them row by row through the interpreter).
+    none = F.array().cast("array<bigint>")
+    matches = F.concat(
+        *[
+            F.when(_request_predicate(df, r, cols), F.array(F.lit(r.request_id).cast("bigint"))).otherwise(none)
+            for r in batch
+        ]
     )
+    c = classify(df, cols)
+    return c.select(F.explode(matches).alias("request_id"), "key", "present")
