@@ -33,28 +33,33 @@ EXACT_BELOW = 100_000
 
 
 def _distinct_keys(classified: DataFrame, groups: list[str], rsd: float) -> DataFrame:
-    """Per group: total rows, valid rows and distinct keys (exact or estimated)."""
-    per_group = classified.groupBy(*groups).agg(
+    """Per group: total rows, valid rows and distinct keys (exact or estimated).
+
+    A first aggregation counts rows per group. Groups above ``EXACT_BELOW``
+    valid rows are tagged through a broadcast of that per-group table (one
+    row per group: per-day groups are bounded by the calendar span), and
+    only their rows feed sketches; the other groups' keys are counted
+    exactly. No group builds both.
+    """
+    counts = classified.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_total"),
         F.count_if(F.col("valid")).cast("long").alias("_valid"),
-        F.approx_count_distinct("key", rsd).alias("_sketch"),
     )
-    small = per_group.where(F.col("_valid") <= EXACT_BELOW).select(*groups)
-    # One row per group: per-day groups are bounded by the calendar span.
+    large = counts.where(F.col("_valid") > EXACT_BELOW).select(*groups, F.lit(True).alias("_large"))
+    keyed = classified.where(F.col("key").isNotNull()).join(F.broadcast(large), groups, "left")
     exact = (
-        classified.where(F.col("key").isNotNull())
-        .join(F.broadcast(small), groups, "left_semi")
+        keyed.where(F.col("_large").isNull())
+        .groupBy(*groups)
+        .agg(F.count_distinct("key").cast("double").alias("_distinct"))
+    )
+    sketched = (
+        keyed.where(F.col("_large"))
         .groupBy(*groups)
-        .agg(F.count_distinct("key").alias("_exact"))
+        .agg(F.approx_count_distinct("key", rsd).cast("double").alias("_distinct"))
     )
-    return per_group.join(exact, groups, "left").select(
-        *groups,
-        "_total",
-        "_valid",
-        F.when(F.col("_valid") <= EXACT_BELOW, F.coalesce("_exact", F.lit(0)))
-        .otherwise(F.col("_sketch"))
-        .cast("double")
-        .alias("_distinct"),
+    distinct = exact.unionByName(sketched)
+    return counts.join(distinct, groups, "left").select(
+        *groups, "_total", "_valid", F.coalesce("_distinct", F.lit(0.0)).alias("_distinct")
     )
 
 
