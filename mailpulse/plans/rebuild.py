@@ -110,10 +110,8 @@ def _writer(
     on_written: Callable[[str], None] | None,
     tables: tuple[str, ...],
 ) -> Callable[[str, Callable[[], DataFrame]], None]:
-    done = store.finished_tables(version)
-
     def write(name: str, build: Callable[[], DataFrame]) -> None:
-        if name in done or name not in tables:
+        if name not in tables or store.is_written(version, name):
             return
         store.write(version, name, conform(build(), SCHEMAS[name]), PARTITIONS.get(name))
         if on_written is not None:
@@ -173,7 +171,7 @@ def full_rebuild(
 def _detail_table(store: TableStore, version: str, cols: ContactColumns, df: DataFrame) -> DataFrame:
     """The version's written detail table, or the source's detail rows if it
     is not part of this run."""
-    if DETAIL in store.finished_tables(version):
+    if store.is_written(version, DETAIL):
         return store.read(DETAIL, DETAIL_SCHEMA, version=version)
     return detail_rows(df, cols)
 

@@ -3,16 +3,17 @@
 Layout under the store's root::
 
     versions/<version>/<table>/   one Parquet dataset per table
-    _progress/                    (version, table) rows, one per finished write
     _commits/                     (version, committed_at) rows, one per complete set
 
 Writers put every table of a run into a new version folder and append a
 commit row only once all of them are written. Readers resolve the latest
 committed version, so they see the previous complete set or the new
 complete set, never a mix or a half-written table: an unfinished version
-has no commit row and is never read. A run restarted under the same
-version skips tables already recorded in ``_progress`` and rewrites the
-others in place, so it neither double counts nor leaves two copies.
+has no commit row and is never read. A table's write is complete when
+Spark's output committer has left its ``_SUCCESS`` marker, which it does
+only after every task's files are in place. A run restarted under the same
+version skips complete tables and rewrites the others in place, so it
+neither double counts nor leaves two copies.
 
 Everything goes through Spark's own writers, so the store works on any
 Hadoop-compatible filesystem that Spark can write to.
@@ -28,9 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-_PROGRESS_SCHEMA = StructType(
-    [StructField("version", StringType()), StructField("table", StringType())]
-)
 _COMMIT_SCHEMA = StructType(
     [StructField("version", StringType()), StructField("committed_at", TimestampNTZType())]
 )
@@ -57,13 +55,16 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def finished_tables(self, version: str) -> set[str]:
-        """Tables of ``version`` whose write completed."""
-        log = self._log("_progress", _PROGRESS_SCHEMA)
-        if log is None:
-            return set()
-        rows = log.where(F.col("version") == version).select("table").distinct().collect()
-        return {r.table for r in rows}
+    def is_written(self, version: str, table: str) -> bool:
+        """Whether the write of ``table`` in ``version`` completed.
+
+        Lists the table's ``_SUCCESS`` marker; runs no job.
+        """
+        try:
+            self.spark.read.text(f"{self.table_path(version, table)}/_SUCCESS")
+        except AnalysisException:
+            return False
+        return True
 
     def write(
         self,
@@ -72,14 +73,11 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
     ) -> None:
-        """Write one table of ``version`` and record that it finished."""
+        """Write one table of ``version``; its ``_SUCCESS`` marker records completion."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(version, table))
-        self.spark.createDataFrame([(version, table)], _PROGRESS_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(f"{self.root}/_progress")
 
     def commit(self, version: str, committed_at: dt.datetime | None = None) -> None:
         """Make ``version`` the current set of tables."""
@@ -111,4 +109,4 @@ class TableStore:
 
     def has_table(self, table: str, version: str | None = None) -> bool:
         version = version or self.current_version()
-        return version is not None and table in self.finished_tables(version)
+        return version is not None and self.is_written(version, table)
