@@ -35,8 +35,8 @@ WHITESPACE = "".join(
 # (Java's $ would also accept a final newline).
 EMAIL_PATTERN = r"\A[A-Za-z0-9._%+'-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
-# Text a missing address reads as when a NULL is turned into a string the
-# way the original screens did it.
+# Text a missing address reads as under the legacy rules, which turned a
+# NULL into a string.
 NULL_AS_TEXT = "None"
 
 

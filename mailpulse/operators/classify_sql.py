@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the row classification.
+"""Cross-check SQL (DuckDB dialect) for the row classification.
 
 Used by the tests as an independent statement of what the Spark jobs
 compute, over tables registered as views under their own names.

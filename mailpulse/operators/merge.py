@@ -1,8 +1,8 @@
 """Merging a run's aggregates into the stored ones.
 
 Two policies exist. ``upsert_*`` keep every stored row and replace or
-insert the run's keys (nothing is ever deleted), as the original job's
-SQL upserts did. ``replace_range`` instead treats a run over a date range
+insert the run's keys (nothing is ever deleted), the legacy way of
+maintaining the tables. ``replace_range`` instead treats a run over a date range
 as the complete truth for that range: stored days inside the range that
 the run no longer has are removed.
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for merging a run's aggregates into stored ones."""
+"""Cross-check SQL (DuckDB) stating what merging a run's aggregates into stored ones returns."""
 
 from mailpulse.operators.classify_sql import DAILY_SELECT, classified
 

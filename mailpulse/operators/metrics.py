@@ -104,7 +104,7 @@ def metrics_daily(
     """Daily email-quality counts and engagement totals, one row per day.
 
     ``null_as_text`` counts a NULL address as the text ``None``: present
-    and invalid, as the original job reported it.
+    and invalid, as the legacy figures count it.
     """
     return daily_from_rollup(day_key_rollup(classify(df, cols, null_as_text)))
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the daily, monthly and per-agency aggregates."""
+"""Cross-check SQL (DuckDB) stating what the daily, monthly and per-agency aggregates return."""
 
 from mailpulse.operators.classify_sql import DAILY_SELECT, IMPORT_DAY_SQL, classified
 

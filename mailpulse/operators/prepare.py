@@ -53,7 +53,7 @@ def classify(
     """Add the derived columns listed in the module docstring.
 
     ``null_as_text`` reads a NULL address as the text ``None`` (present and
-    invalid), as the original job did.
+    invalid), as the legacy rules do.
     """
     require_contact_columns(df, cols)
     created_type = df.schema[cols.created].dataType
@@ -118,7 +118,7 @@ def day_range_predicate(
 def midnight_range_predicate(
     df: DataFrame, column: str, start: dt.date | str | None, end: dt.date | str | None
 ) -> Column | None:
-    """Bounds as the original job compared them: timestamps against midnight.
+    """Bounds under the legacy rules: timestamps compared with midnight.
 
     ``start 00:00 <= ts <= end 00:00``, so of the end day only rows created
     exactly at midnight are kept.
@@ -152,7 +152,7 @@ def filter_date_range(
     """Rows whose creation day lies within inclusive bounds (NULL = open).
 
     ``midnight_bounds`` compares timestamps against midnight of each bound,
-    as the original job did.
+    as the legacy rules do.
     """
     make = midnight_range_predicate if midnight_bounds else day_range_predicate
     pred = make(df, cols.created, start, end)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the column jobs and row filters."""
+"""Cross-check SQL (DuckDB) stating what the column jobs and row filters return."""
 
 from mailpulse.operators.classify_sql import IMPORT_DAY_SQL, WHITESPACE_SQL, classified
 

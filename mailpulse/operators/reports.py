@@ -53,7 +53,7 @@ def selection(
     nothing. Each non-blank pattern must be found in its field ignoring
     case; a NULL field never matches.
 
-    ``compat`` reproduces the original screen: timestamps compared with
+    ``compat`` applies the legacy rules: timestamps compared with
     midnight of each bound, and NULL fields and addresses read as the text
     ``None``.
     """
@@ -126,8 +126,8 @@ def reasons_from_counts(counts: DataFrame, compat: bool = False) -> DataFrame:
 
     Default: ok = distinct keys, duplicate = valid rows beyond each key's
     first, empty = rows without an address, invalid_format = malformed rows;
-    they sum to the selected rows. ``compat`` reproduces the original
-    screen: ok = valid rows and duplicate = rows whose key repeats minus
+    they sum to the selected rows. ``compat`` applies the legacy
+    rules: ok = valid rows and duplicate = rows whose key repeats minus
     the number of distinct keys, which can be negative.
     """
     is_key = F.col("key").isNotNull()

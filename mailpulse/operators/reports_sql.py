@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the range and all-time reports."""
+"""Cross-check SQL (DuckDB) stating what the range and all-time reports return."""
 
 from mailpulse.operators.classify_sql import classified
 
@@ -10,7 +10,7 @@ _BDR_H1_2025 = classified() + """
 )
 """
 
-# The same request as the original screen applied it.
+# The same request under the legacy rules.
 _BDR_H1_2025_AS_TEXT = classified(email_expr="coalesce(Email, 'None')") + """
 , sel AS (
   SELECT * FROM c

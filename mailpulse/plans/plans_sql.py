@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the end-to-end jobs."""
+"""Cross-check SQL (DuckDB) stating what the end-to-end jobs return."""
 
 from mailpulse.operators.classify_sql import DAILY_SELECT, classified
 from mailpulse.operators.metrics_sql import METRICS_DAILY

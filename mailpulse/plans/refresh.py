@@ -8,7 +8,7 @@ that no longer have rows are removed. When the store holds the (day, key)
 rollup of an earlier rebuild, the per-address history is rebuilt exactly
 from the refreshed rollup; otherwise it is merged by address.
 
-``compat=True`` reproduces the original job: bounds compared with midnight,
+``compat=True`` applies the legacy rules: bounds compared with midnight,
 NULL addresses read as the text ``None``, upserts that never delete, and
 history counts replaced by the range's counts.
 """

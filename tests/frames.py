@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result, order-free."""
+"""Comparing a Spark result with a DuckDB result, order-free."""
 
 from __future__ import annotations
 

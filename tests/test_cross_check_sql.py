@@ -1,4 +1,4 @@
-"""Every named job equals its reference SQL, run by DuckDB over the same tables."""
+"""Every named job equals its cross-check SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -84,6 +84,6 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, folder, name):
+def test_job_equals_cross_check_sql(spark, folder, name):
     con = duck(folder)
     assert_same(getattr(catalog, name)(spark, folder), con, CASES[name])

@@ -1,4 +1,4 @@
-"""Operators on the golden rows, in default and original-screen modes."""
+"""Operators on the golden rows, under the default and the legacy rules."""
 
 import datetime as dt
 

@@ -118,7 +118,7 @@ def test_refresh_is_idempotent(spark, scratch, data_root):
     assert _sorted(a.daily) == _sorted(b.daily)
 
 
-def test_published_tables_equal_reference_sql(spark, scratch, data_root):
+def test_published_tables_equal_cross_check_sql(spark, scratch, data_root):
     from mailpulse.operators import metrics_sql
     from mailpulse.plans import plans_sql
     from mailpulse.sources.schema import HISTORY_SCHEMA, conform
