@@ -39,7 +39,8 @@ def _distinct_keys(classified: DataFrame, groups: list[str], rsd: float) -> Data
     valid rows are tagged through a broadcast of that per-group table (one
     row per group: per-day groups are bounded by the calendar span), and
     only their rows feed sketches; the other groups' keys are counted
-    exactly. No group builds both.
+    exactly. No group builds both. The broadcast table has one row per
+    group; for days that is at most one row per calendar date.
     """
     counts = classified.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_total"),

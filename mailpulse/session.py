@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 # partitions, splits skewed join partitions (a hot address or agency) and
 # turns joins with a small measured side into broadcasts. Timestamps have
 # no zone, so the session zone only matters for zoned inputs; UTC keeps
-# day boundaries stable.
+# day boundaries stable. Checkpoint files of iterative jobs (one per
+# connected-components round) are removed once nothing references them;
+# that setting takes effect when the session's context starts.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
