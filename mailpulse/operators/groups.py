@@ -71,7 +71,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component label (the smallest node id) of every node in ``edges``.
 
-    ``edges`` has string columns src and dst. Output: node, label.
+    ``edges`` has columns src and dst of one orderable type (64-bit ids
+    here). Output: node, label.
     """
     current = cut_lineage(
         edges.select(
@@ -97,11 +98,12 @@ def locator_contact_groups(classified: DataFrame, locator_column: str = "Localiz
     group of one.
 
     Each locator is first contracted to a star: every address on it is
-    linked to the locator's smallest address (a grouped minimum joined
-    back, one edge per address and locator, never a pair per two
-    addresses). Those edges connect exactly the same addresses as the
-    locators do, and only addresses that share a booking with another
-    address take part in the iterative rounds.
+    linked to one address of the locator (a grouped minimum joined back, one
+    edge per address and locator, never a pair per two addresses). Those
+    edges connect exactly the same addresses as the locators do, and only
+    addresses that share a booking with another address take part in the
+    iterative rounds. The rounds work on 64-bit address ids, assigned once
+    and checkpointed, rather than on the address text.
     """
     loc = F.col(f"`{locator_column}`")
     # The source is read once: every distinct (address, locator) pair.
@@ -110,19 +112,22 @@ def locator_contact_groups(classified: DataFrame, locator_column: str = "Localiz
         .select(F.col("key"), F.when(loc != F.lit(""), loc).alias("_locator"))
         .distinct()
     )
-    memberships = pairs.where(F.col("_locator").isNotNull())
-    smallest = memberships.groupBy("_locator").agg(F.min("key").alias("_first"))
+    ids = cut_lineage(
+        pairs.select("key").distinct().withColumn("id", F.monotonically_increasing_id())
+    )
+    memberships = pairs.where(F.col("_locator").isNotNull()).join(ids, "key").select("id", "_locator")
+    first = memberships.groupBy("_locator").agg(F.min("id").alias("_first"))
     edges = (
-        memberships.join(smallest, "_locator")
-        .where(F.col("key") != F.col("_first"))
-        .select(F.col("key").alias("src"), F.col("_first").alias("dst"))
+        memberships.join(first, "_locator")
+        .where(F.col("id") != F.col("_first"))
+        .select(F.col("id").alias("src"), F.col("_first").alias("dst"))
     )
     labels = connected_components(edges)
-    addresses = pairs.select(F.col("key").alias("email")).distinct()
-    labelled = addresses.join(
-        labels.select(F.col("node").alias("email"), "label"), "email", "left"
-    ).withColumn("label", F.coalesce("label", "email"))
-    # A component's centre has no edge of its own and labels itself.
+    labelled = ids.join(labels.select(F.col("node").alias("id"), "label"), "id", "left").select(
+        F.col("key").alias("email"),
+        # A component's centre has no edge of its own and labels itself.
+        F.coalesce("label", "id").alias("label"),
+    )
     sizes = labelled.groupBy("label").agg(
         F.min("email").alias("group_id"), F.count(F.lit(1)).alias("group_size")
     )
