@@ -3,7 +3,7 @@
 import pytest
 
 from mailpulse import catalog
-from mailpulse.operators import merge_sql, metrics_sql, prepare_sql, reports_sql
+from mailpulse.operators import groups_sql, merge_sql, metrics_sql, prepare_sql, reports_sql
 from mailpulse.plans import plans_sql
 from tests.frames import assert_same, duck
 
@@ -67,6 +67,7 @@ CASES = {
     "range_report": plans_sql.RANGE_REPORT_BDR_H1_2025,
     "history_report": plans_sql.HISTORY_REPORT,
     "report_batch": plans_sql.SAVED_REQUEST_KPIS,
+    "locator_contact_groups": groups_sql.LOCATOR_CONTACT_GROUPS,
 }
 
 
