@@ -70,7 +70,8 @@ def classify(
     )
 
 
-def _as_date(value: dt.date | str | None) -> dt.date | None:
+def as_date(value: dt.date | str | None) -> dt.date | None:
+    """A date from a date or an ISO ``YYYY-MM-DD`` text; None stays None."""
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
@@ -90,7 +91,7 @@ def day_range_predicate(
     typed literals (``ts >= start`` and ``ts < end + 1 day``) so the bounds
     reach the Parquet or JDBC scan as pushed filters.
     """
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     if start is None and end is None:
         return None
     data_type = df.schema[column].dataType
@@ -123,7 +124,7 @@ def midnight_range_predicate(
     ``start 00:00 <= ts <= end 00:00``, so of the end day only rows created
     exactly at midnight are kept.
     """
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     if start is None and end is None:
         return None
     data_type = df.schema[column].dataType

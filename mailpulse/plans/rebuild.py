@@ -104,12 +104,18 @@ class Published:
         return conform(self.table(DAILY), DAILY_SCHEMA)
 
 
-def _writer(
+def table_writer(
     store: TableStore,
     version: str,
     on_written: Callable[[str], None] | None,
     tables: tuple[str, ...],
 ) -> Callable[[str, Callable[[], DataFrame]], None]:
+    """A function writing one named table of ``version`` with its fixed schema.
+
+    Tables outside ``tables`` and tables already complete in ``version``
+    (a restarted run) are skipped without building their plans.
+    """
+
     def write(name: str, build: Callable[[], DataFrame]) -> None:
         if name not in tables or store.is_written(version, name):
             return
@@ -141,7 +147,7 @@ def full_rebuild(
     require_contact_columns(df, cols)
     tables = tables or ALL_TABLES
     version = version or new_version()
-    write = _writer(store, version, on_written, tables)
+    write = table_writer(store, version, on_written, tables)
 
     def rollup() -> DataFrame:
         return metrics.day_key_rollup(classify(df, cols))
@@ -163,12 +169,12 @@ def full_rebuild(
     # The dimension counts read the written detail table (narrower than the
     # source and already cut to dated rows) instead of scanning the source again.
     write(DETAIL, lambda: detail_rows(df, cols))
-    write(OCCURRENCES, lambda: metrics.occurrences_from_detail(_detail_table(store, version, cols, df)))
+    write(OCCURRENCES, lambda: metrics.occurrences_from_detail(detail_table(store, version, cols, df)))
     store.commit(version)
     return Published(store, version)
 
 
-def _detail_table(store: TableStore, version: str, cols: ContactColumns, df: DataFrame) -> DataFrame:
+def detail_table(store: TableStore, version: str, cols: ContactColumns, df: DataFrame) -> DataFrame:
     """The version's written detail table, or the source's detail rows if it
     is not part of this run."""
     if store.is_written(version, DETAIL):

@@ -20,8 +20,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
+
 from mailpulse.operators import merge, metrics
-from mailpulse.operators.prepare import _as_date, classify, filter_date_range
+from mailpulse.operators.prepare import as_date, classify, filter_date_range
 from mailpulse.plans.rebuild import (
     DAILY,
     DAY_KEYS,
@@ -31,8 +32,8 @@ from mailpulse.plans.rebuild import (
     HISTORY,
     OCCURRENCES,
     Published,
-    _detail_table,
-    _writer,
+    detail_table,
+    table_writer,
 )
 from mailpulse.sources.detail import detail_rows
 from mailpulse.sources.schema import (
@@ -54,7 +55,7 @@ def adopt_tables(store: TableStore, tables: MetricTables, version: str | None =
     Lets a store start from aggregates kept by an earlier system.
     """
     version = version or new_version()
-    write = _writer(store, version, None, (DAILY, DOMAINS, HISTORY))
+    write = table_writer(store, version, None, (DAILY, DOMAINS, HISTORY))
     write(DAILY, lambda: tables.daily)
     write(DOMAINS, lambda: tables.domains)
     write(HISTORY, lambda: tables.history)
@@ -79,7 +80,7 @@ def incremental_refresh(
     twice publishes the same tables.
     """
     require_contact_columns(df, cols)
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     base = store.current_version()
     if base is None:
@@ -92,7 +93,7 @@ def incremental_refresh(
     in_range = filter_date_range(df, start, end, cols, midnight_bounds=compat)
     rollup = metrics.day_key_rollup(classify(in_range, cols, null_as_text=compat))
     version = version or new_version()
-    write = _writer(store, version, None, (DAY_KEYS, DAILY, DOMAINS, HISTORY, OCCURRENCES, DETAIL))
+    write = table_writer(store, version, None, (DAY_KEYS, DAILY, DOMAINS, HISTORY, OCCURRENCES, DETAIL))
     keep_day_keys = not compat and store.has_table(DAY_KEYS, base)
     if keep_day_keys:
         write(
@@ -128,7 +129,7 @@ def incremental_refresh(
             ),
         )
     write(DETAIL, lambda: detail_rows(df, cols))
-    write(OCCURRENCES, lambda: metrics.occurrences_from_detail(_detail_table(store, version, cols, df)))
+    write(OCCURRENCES, lambda: metrics.occurrences_from_detail(detail_table(store, version, cols, df)))
     store.commit(version)
     return Published(store, version)
 
