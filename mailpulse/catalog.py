@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.operators import approx, forecast, groups, merge, metrics, prepare, propensity, reports
-from mailpulse.plans import rebuild, refresh, report
 from mailpulse.operators.reports import ReportFilter
-from mailpulse.sources import detail, schema
+from mailpulse.plans import rebuild, refresh, report
+from mailpulse.sources import detail, schema, tables
 from mailpulse.sources.store import TableStore, new_version
-from mailpulse.sources.workspace import scratch_path
-from mailpulse.sources import tables
 from mailpulse.sources.tables import MetricTables, read_table
+from mailpulse.sources.workspace import scratch_path
 
 # Standard example parameters.
 CHRISTMAS_START, CHRISTMAS_END = dt.date(2024, 12, 20), dt.date(2025, 1, 5)
@@ -306,7 +305,8 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """A rebuild that resumes under its version if it was stopped before."""
+    """A rebuild under an explicit version: calling it again with the same
+    version after a stop resumes it, keeping the tables already complete."""
     store = _new_store(spark, "rebuild_after_stop")
     version = new_version()
     published = rebuild.full_rebuild(_contacts(spark, folder), store, version=version)
