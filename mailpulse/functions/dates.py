@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
@@ -31,3 +33,16 @@ def day_of(column: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return parse_text_day(column)
     return column.try_cast("date")
+
+
+def wall_clock(value: dt.datetime | dt.date, type_name: str = "timestamp_ntz") -> Column:
+    """A timestamp literal of the given wall-clock time.
+
+    Built from ISO text, so it does not depend on the Python process's time
+    zone (a naive ``datetime`` literal would be read in that zone and then
+    shown in the session's). For ``timestamp`` columns the text is read in
+    the session time zone, like the column's own days.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast(type_name)

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailpulse.functions.dates import wall_clock
 from mailpulse.sources.schema import DAILY_MEASURES, DAILY_SCHEMA, DOMAINS_SCHEMA, conform
 
 
@@ -102,7 +103,7 @@ def stamp_audit(stored: DataFrame, merged: DataFrame, run_ts: dt.datetime) -> Da
     created_at; their updated_at becomes ``run_ts`` only when one of the
     nine measures changed (NULL equals only NULL).
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_clock(run_ts)
     s = stored.select(
         "metric_date",
         F.lit(True).alias("_stored"),

@@ -31,6 +31,7 @@ from mailpulse.functions import (
     has_email,
     is_valid_email,
 )
+from mailpulse.functions.dates import wall_clock
 from mailpulse.functions.email import NULL_AS_TEXT
 from mailpulse.sources.schema import DEFAULT_COLUMNS, ContactColumns, require_contact_columns
 
@@ -100,10 +101,9 @@ def day_range_predicate(
     if isinstance(data_type, (TimestampNTZType, TimestampType)):
         ts_type = "timestamp_ntz" if isinstance(data_type, TimestampNTZType) else "timestamp"
         if start is not None:
-            conds.append(c >= F.lit(dt.datetime.combine(start, dt.time())).cast(ts_type))
+            conds.append(c >= wall_clock(start, ts_type))
         if end is not None:
-            nxt = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-            conds.append(c < F.lit(nxt).cast(ts_type))
+            conds.append(c < wall_clock(end + dt.timedelta(days=1), ts_type))
     else:
         day = c if isinstance(data_type, DateType) else day_of(c, data_type)
         if start is not None:
@@ -134,9 +134,9 @@ def midnight_range_predicate(
     ts_type = "timestamp" if isinstance(data_type, TimestampType) else "timestamp_ntz"
     conds = []
     if start is not None:
-        conds.append(c >= F.lit(dt.datetime.combine(start, dt.time())).cast(ts_type))
+        conds.append(c >= wall_clock(start, ts_type))
     if end is not None:
-        conds.append(c <= F.lit(dt.datetime.combine(end, dt.time())).cast(ts_type))
+        conds.append(c <= wall_clock(end, ts_type))
     pred = conds[0]
     for extra in conds[1:]:
         pred = pred & extra

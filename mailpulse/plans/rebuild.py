@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from mailpulse.functions.dates import wall_clock
 from mailpulse.operators import metrics
 from mailpulse.operators.prepare import classify
 from mailpulse.sources.detail import DETAIL_SCHEMA, detail_rows
@@ -157,7 +158,7 @@ def full_rebuild(
         day_keys = store.read(DAY_KEYS, DAY_KEYS_SCHEMA, version=version)
     else:
         day_keys = cut_lineage(rollup())
-    stamp = F.lit(run_ts or _utc_now()).cast("timestamp_ntz")
+    stamp = wall_clock(run_ts or _utc_now())
     write(
         DAILY,
         lambda: metrics.daily_from_rollup(day_keys)
