@@ -23,6 +23,7 @@ from mailpulse.operators.prepare import (
     midnight_range_predicate,
 )
 from mailpulse.sources.schema import DAILY_MEASURES, DEFAULT_COLUMNS, ContactColumns
+from mailpulse.sources.workspace import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -246,18 +247,58 @@ def top_domains_history(domains: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# Pages ending within this many rows are cut from a top-k in one task;
+# deeper pages are ranked across the cluster (see ``rank_by``).
+TOP_K_PAGE_LIMIT = 100_000
+
+
+def rank_by(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` with ``rank`` (1, 2, ...) in the given total order, computed distributedly.
+
+    Rows are range-partitioned by the order, so every partition holds a
+    contiguous slice of ranks; the table of per-partition row counts (one
+    row per partition) gives each slice its offset, and rows are numbered
+    within their own partition only. The order must be total (include a
+    unique tie-breaker). The partitioned copy is checkpointed so counting
+    and numbering see the same partitions.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    parted = cut_lineage(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+            "_part", F.spark_partition_id()
+        )
+    )
+    sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"),
+    )
+    within = Window.partitionBy("_part").orderBy(*order)
+    # One row per partition.
+    ranked = parted.join(F.broadcast(offsets), "_part").withColumn(
+        "rank", (F.coalesce("_offset", F.lit(0)) + F.row_number().over(within)).cast("long")
+    )
+    return ranked.drop("_part", "_offset")
+
+
 def email_history_ranked(history: DataFrame, page: int = 0, size: int = 10) -> DataFrame:
     """One page of the stored history, by occurrences descending.
 
-    Ties go to the smaller address; ``rank`` counts from 1. Only the first
-    ``(page + 1) * size`` rows are ever sorted together (a top-k), so the
-    history is never gathered in one task.
+    Ties go to the smaller address; ``rank`` counts from 1. Early pages come
+    from a top-k of ``(page + 1) * size`` rows; pages beyond
+    ``TOP_K_PAGE_LIMIT`` rows are ranked across the cluster, so no task ever
+    holds more than its own partition of the history.
     """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
     order = [F.desc("occurrences"), F.asc("email")]
-    top = history.select("email", "occurrences", "first_seen", "last_seen").orderBy(*order).limit(
-        (page + 1) * size
-    )
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return ranked.where(F.col("rank") > page * size)
+    cols = history.select("email", "occurrences", "first_seen", "last_seen")
+    first, last = page * size, (page + 1) * size
+    if last <= TOP_K_PAGE_LIMIT:
+        top = cols.orderBy(*order).limit(last)
+        # The window sees only the top-k rows, already in one partition.
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    else:
+        ranked = rank_by(cols, order)
+    return ranked.where((F.col("rank") > first) & (F.col("rank") <= last))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailpulse.operators import merge, metrics, prepare, reports
 from mailpulse.operators.reports import ReportFilter
@@ -154,3 +155,17 @@ def test_history_merge(df):
             merged["ana@example.com"].last_seen) == (1, D1, D2)
     assert merged["di@example.org"].occurrences == 1
     assert len(merged) == 4
+
+
+def test_deep_pages_rank_like_the_top_k(spark, data_root, monkeypatch):
+    from mailpulse.sources.tables import read_table
+
+    history = read_table(spark, f"{data_root}/sf0.01", "stored_history")
+    top_k = {p: [tuple(r) for r in reports.email_history_ranked(history, page=p).orderBy("rank").collect()]
+             for p in (0, 3, 40)}
+    monkeypatch.setattr(reports, "TOP_K_PAGE_LIMIT", 0)
+    for p, rows in top_k.items():
+        got = [tuple(r) for r in reports.email_history_ranked(history, page=p).orderBy("rank").collect()]
+        assert got == rows
+    ranked = reports.rank_by(history.select("email", "occurrences"), [F.desc("occurrences"), F.asc("email")], 7)
+    assert sorted(r.rank for r in ranked.select("rank").collect()) == list(range(1, history.count() + 1))
