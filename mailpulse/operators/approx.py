@@ -8,15 +8,16 @@ distinct (day, address) pair. The default relative standard deviation of
 about five standard errors. Small groups are counted exactly (see
 ``EXACT_BELOW``).
 
-Heavy hitters use two passes. The first finds candidates with Spark's
-frequent-items sketch (``DataFrame.stat.freqItems``), which keeps at most
-``1 / support`` counters per task and never misses an item above the
-support. The second counts the candidates exactly, joined to the rows as a
-broadcast table whose size is bounded by that same ``1 / support``.
+Heavy hitters use two passes. The first finds candidates with mergeable
+frequent-items sketches, merged in two levels; the second counts the
+candidates exactly, joined to the rows as a broadcast table whose size is
+bounded by the sketches' tracked-item limit.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,24 +116,36 @@ def approx_range_kpis(selected: DataFrame, rsd: float = DEFAULT_RSD) -> DataFram
     )
 
 
+# Sketch merges per level when gathering heavy-hitter candidates.
+CANDIDATE_GROUPS = 1024
+
+
 def heavy_addresses(classified: DataFrame, min_share: float = 0.0005) -> DataFrame:
     """Valid keys carried by at least ``min_share`` of all valid rows.
 
-    Output (email, occurrences_est). Candidates come from the frequent-items
-    sketch with support ``min_share``, so no key at or above the share is
-    missed; their counts are then taken exactly in a second pass, so every
-    estimate equals the true count and no key below the share is reported.
+    Output (email, occurrences_est). Candidates come from frequent-items
+    sketches (``approx_top_k_accumulate``) tracking ``7 / min_share`` items,
+    enough to keep every key at or above the share (the sketch's count error
+    is under 3.5 / tracked items of the rows). Each scan task folds its rows
+    into one sketch; the sketches are merged in two levels, first within
+    ``CANDIDATE_GROUPS`` groups of tasks and then once, so no single task
+    merges the sketches of every other task. All tracked items are then
+    counted exactly in a second pass, so every estimate equals the true
+    count and no key below the share is reported.
     """
     if not 0.0001 <= min_share < 1:
         raise ValueError("min_share must lie in [0.0001, 1)")
+    tracked = min(1_000_000, int(math.ceil(7 / min_share)))
     valid = classified.where(F.col("key").isNotNull()).select("key")
-    candidates = valid.stat.freqItems(["key"], support=min_share).select(
-        F.explode(F.col("key_freqItems")).alias("key")
-    )
-    # At most 1 / min_share candidate keys (10,000 at the smallest share).
-    tagged = valid.join(
-        F.broadcast(candidates.withColumn("_candidate", F.lit(True))), "key", "left"
+    per_group = valid.groupBy((F.spark_partition_id() % CANDIDATE_GROUPS).alias("_g")).agg(
+        F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("_s")
     )
+    merged = per_group.agg(F.expr(f"approx_top_k_combine(_s, {tracked})").alias("_s"))
+    candidates = merged.select(
+        F.explode(F.expr(f"approx_top_k_estimate(_s, {tracked})")).alias("_c")
+    ).select(F.col("_c.item").alias("key"), F.lit(True).alias("_candidate"))
+    # At most ``tracked`` candidate keys (70,000 at the smallest share).
+    tagged = valid.join(F.broadcast(candidates), "key", "left")
     # One row per candidate plus one for all other valid rows: the table is
     # as small as the candidate list, and its total is the valid-row count.
     counts = cut_lineage(
