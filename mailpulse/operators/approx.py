@@ -26,6 +26,10 @@ from mailpulse.sources.workspace import cut_lineage
 
 DEFAULT_RSD = 0.005
 
+# Groups of scan tasks whose sketches are merged together before the final
+# merge of one sketch per group.
+CANDIDATE_GROUPS = 1024
+
 # Groups with at most this many valid rows get an exact distinct count. A
 # sketch's register collisions make small counts off by one or two, which
 # is a large relative error; small groups are cheap to count exactly, as
@@ -65,23 +69,47 @@ def _distinct_keys(classified: DataFrame, groups: list[str], rsd: float) -> Data
     )
 
 
+# DataSketches HLL precision for whole-table estimates: 2^16 buckets, a
+# relative standard error near 0.4 %.
+HLL_LG_K = 16
+
+
+def _sketched_distinct(rows: DataFrame, column: str) -> DataFrame:
+    """One row ``_distinct``: the estimated distinct count of ``column``.
+
+    Each task builds one mergeable HLL sketch; sketches are unioned first
+    within ``CANDIDATE_GROUPS`` groups of tasks and then once, so no task
+    merges the sketches of all others.
+    """
+    per_group = rows.groupBy((F.spark_partition_id() % CANDIDATE_GROUPS).alias("_g")).agg(
+        F.hll_sketch_agg(column, HLL_LG_K).alias("_s")
+    )
+    return per_group.agg(F.hll_sketch_estimate(F.hll_union_agg("_s")).cast("double").alias("_distinct"))
+
+
 def _distinct_total(classified: DataFrame, rsd: float) -> DataFrame:
-    """One row over all rows: rows, present rows, valid rows, distinct keys."""
+    """One row over all rows: rows, present rows, valid rows, distinct keys.
+
+    The three counts are taken first (a tiny aggregate read on the driver);
+    the distinct count is exact when the valid rows are at most
+    ``EXACT_BELOW`` and sketched otherwise. ``rsd`` is kept for the per-group
+    estimates; whole-table sketches use ``HLL_LG_K``.
+    """
     base = classified.agg(
         F.count(F.lit(1)).alias("_total"),
         F.count_if(F.col("present")).cast("long").alias("_present"),
         F.count_if(F.col("valid")).cast("long").alias("_valid"),
-    )
-    valid = base.first()._valid
-    if valid <= EXACT_BELOW:
-        distinct = F.count_distinct("key")
+    ).first()
+    keys = classified.where(F.col("key").isNotNull()).select("key")
+    if base._valid <= EXACT_BELOW:
+        distinct = keys.agg(F.count_distinct("key").cast("double").alias("_distinct"))
     else:
-        distinct = F.approx_count_distinct("key", rsd)
-    return classified.agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if(F.col("present")).cast("long").alias("_present"),
-        F.count_if(F.col("valid")).cast("long").alias("_valid"),
-        distinct.cast("double").alias("_distinct"),
+        distinct = _sketched_distinct(keys, "key")
+    return distinct.select(
+        F.lit(base._total).cast("long").alias("_total"),
+        F.lit(base._present).cast("long").alias("_present"),
+        F.lit(base._valid).cast("long").alias("_valid"),
+        "_distinct",
     )
 
 
@@ -116,10 +144,6 @@ def approx_range_kpis(selected: DataFrame, rsd: float = DEFAULT_RSD) -> DataFram
     )
 
 
-# Sketch merges per level when gathering heavy-hitter candidates.
-CANDIDATE_GROUPS = 1024
-
-
 def heavy_addresses(classified: DataFrame, min_share: float = 0.0005) -> DataFrame:
     """Valid keys carried by at least ``min_share`` of all valid rows.
 
