@@ -55,9 +55,12 @@ def detail_rows(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> DataFr
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_detail(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_detail(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write detail rows partitioned by year and month.
 
+    By default an existing ``path`` is an error rather than replaced; pass
+    ``mode="overwrite"`` to replace it, or use a ``TableStore`` version.
+
     There is no shuffle before the write: contact tables are stored roughly
     in load order, which follows creation time, so each input split only
     touches a few month folders. Repartitioning by (year, month) instead

@@ -73,7 +73,12 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
     ) -> None:
-        """Write one table of ``version``; its ``_SUCCESS`` marker records completion."""
+        """Write one table of ``version``; its ``_SUCCESS`` marker records completion.
+
+        Only this version's own table folder is replaced: it exists before
+        the write only when an earlier attempt of the same version stopped
+        while writing it.
+        """
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
