@@ -1,12 +1,13 @@
 """Approximate aggregates for very large contact tables.
 
-Distinct counts of large groups use Spark's HyperLogLog++ sketches
+Per-day distinct counts of large days use Spark's HyperLogLog++ sketches
 (``approx_count_distinct``): each task folds its rows into a fixed-size
-sketch per group, so the shuffle carries sketches instead of every
-distinct (day, address) pair. The default relative standard deviation of
-0.005 gives an actual standard error near 0.4 %, so a 2 % tolerance is
-about five standard errors. Small groups are counted exactly (see
-``EXACT_BELOW``).
+sketch per day, so the shuffle carries sketches instead of every distinct
+(day, address) pair. The default relative standard deviation of 0.005
+gives an actual standard error near 0.4 %, so a 2 % tolerance is about
+five standard errors. Whole-table distinct counts use mergeable
+DataSketches HLL sketches (``hll_sketch_agg``), merged in two levels.
+Small groups are counted exactly (see ``EXACT_BELOW``).
 
 Heavy hitters use two passes. The first finds candidates with mergeable
 frequent-items sketches, merged in two levels; the second counts the
@@ -42,10 +43,9 @@ def _distinct_keys(classified: DataFrame, groups: list[str], rsd: float) -> Data
 
     A first aggregation counts rows per group. Groups above ``EXACT_BELOW``
     valid rows are tagged through a broadcast of that per-group table (one
-    row per group: per-day groups are bounded by the calendar span), and
-    only their rows feed sketches; the other groups' keys are counted
-    exactly. No group builds both. The broadcast table has one row per
-    group; for days that is at most one row per calendar date.
+    row per group; for days, at most one row per calendar date), and only
+    their rows feed sketches; the other groups' keys are counted exactly.
+    No group builds both.
     """
     counts = classified.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_total"),
