@@ -44,7 +44,7 @@ from pyspark.sql.types import StructType
 from mailpulse.operators import metrics
 from mailpulse.operators.prepare import classify
 from mailpulse.sources.detail import DETAIL_SCHEMA, detail_rows
-from mailpulse.sources.schema import DEFAULT_COLUMNS, ContactColumns
+from mailpulse.sources.schema import DAILY_SCHEMA, DEFAULT_COLUMNS, ContactColumns
 
 
 def contact_stream(
@@ -68,14 +68,23 @@ class StreamTable:
     path: str
     keys: tuple[str, ...]
     schema: StructType
+    # A key column to lay batch folders and snapshots out by, so that reads
+    # of a few of its values prune the rest.
+    partition_by: str | None = None
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/updates/batch_id={batch_id:012d}"
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(path)
+
 
 def _write_batch(table: StreamTable):
     def write(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(table.batch_path(batch_id))
+        table.write(updates, table.batch_path(batch_id))
 
     return write
 
@@ -96,16 +105,22 @@ def _updates(spark: SparkSession, table: StreamTable) -> DataFrame:
     )
 
 
-def _latest(spark: SparkSession, table: StreamTable, upto: int | None = None) -> DataFrame:
+def _latest(
+    spark: SparkSession, table: StreamTable, upto: int | None = None, only: list | None = None
+) -> DataFrame:
     updates = _updates(spark, table)
     if upto is not None:
         updates = updates.where(F.col("batch_id") <= upto)
     base = _committed_snapshot(spark, table)
     if base is not None:
-        snapshot = spark.read.schema(table.schema).parquet(f"{table.path}/snapshots/through={base}")
+        snap_path = f"{table.path}/snapshots/through={base}"
+        snapshot = spark.read.schema(table.schema).option("basePath", snap_path).parquet(snap_path)
         updates = updates.where(F.col("batch_id") > base).unionByName(
             snapshot.withColumn("batch_id", F.lit(base).cast("long"))
         )
+    if only is not None:
+        # Values of the partition column: folders of other values are skipped.
+        updates = updates.where(F.col(table.partition_by).isin(only))
     values = [f.name for f in table.schema.fields if f.name not in table.keys]
     latest = updates.groupBy(*table.keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
@@ -134,9 +149,7 @@ def compact(spark: SparkSession, table: StreamTable) -> int | None:
     current = _committed_snapshot(spark, table)
     if last is None or (current is not None and current >= last):
         return current
-    _latest(spark, table, upto=last).write.mode("overwrite").parquet(
-        f"{table.path}/snapshots/through={last}"
-    )
+    table.write(_latest(spark, table, upto=last), f"{table.path}/snapshots/through={last}")
     spark.createDataFrame([(last,)], "through long").coalesce(1).write.mode("append").json(
         f"{table.path}/snapshots/_committed"
     )
@@ -168,7 +181,7 @@ DAY_KEYS_TABLE_KEYS = ("metric_date", "key")
 
 def day_key_table(path: str) -> StreamTable:
     return StreamTable(
-        path,
+        f"{path}/day_keys",
         DAY_KEYS_TABLE_KEYS,
         StructType.fromJson(
             {
@@ -183,21 +196,57 @@ def day_key_table(path: str) -> StreamTable:
                 ],
             }
         ),
+        partition_by="metric_date",
     )
 
 
+def daily_table(path: str) -> StreamTable:
+    return StreamTable(f"{path}/daily", ("metric_date",), DAILY_SCHEMA)
+
+
+def _write_daily_batch(out: str):
+    keys_table, days_table = day_key_table(out), daily_table(out)
+
+    def write(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        updates.persist()
+        try:
+            keys_table.write(updates, keys_table.batch_path(batch_id))
+            # The days this batch touched: at most one per calendar date.
+            touched = [r.metric_date for r in updates.select("metric_date").distinct().collect()]
+            state = _latest(spark, keys_table, only=touched)
+            days_table.write(metrics.daily_from_rollup(state), days_table.batch_path(batch_id))
+        finally:
+            updates.unpersist()
+
+    return write
+
+
 def start_metrics_daily(
     stream: DataFrame, out: str, checkpoint: str, cols: ContactColumns = DEFAULT_COLUMNS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the (day, address) rollup behind the daily metrics current."""
+    """Keep the daily metrics current.
+
+    The stream's state is the (day, address) rollup. Each micro-batch writes
+    the groups it changed, laid out by day, then recomputes the metrics of
+    only the days it touched from their latest (day, address) values (read
+    with partition pruning) and writes those daily rows. Reading the daily
+    table is then a small latest-per-day read.
+    """
     grouped = metrics.day_key_rollup(classify(stream, cols))
-    return _start_updates(grouped, day_key_table(out), checkpoint, available_now)
+    writer = (
+        grouped.writeStream.outputMode("update")
+        .foreachBatch(_write_daily_batch(out))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_metrics_daily(spark: SparkSession, out: str) -> DataFrame:
     """The current daily metrics kept by ``start_metrics_daily``."""
-    return metrics.daily_from_rollup(latest_values(spark, day_key_table(out)))
+    return latest_values(spark, daily_table(out)).select([f.name for f in DAILY_SCHEMA.fields])
 
 
 def domains_table(path: str) -> StreamTable:

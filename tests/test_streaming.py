@@ -77,3 +77,14 @@ def test_compaction_keeps_the_latest_values(spark, src, tmp_path):
     _land(src, landing, 3, SLICES)
     jobs.run_to_end(jobs.start_email_history(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
     assert _sorted(jobs.read_email_history(spark, out)) == _sorted(metrics.email_history(src))
+
+
+def test_daily_stream_with_compacted_state(spark, src, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _land(src, landing, 1, 2)
+    jobs.run_to_end(jobs.start_metrics_daily(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
+    assert jobs.compact(spark, jobs.day_key_table(out)) is not None
+    assert jobs.compact(spark, jobs.daily_table(out)) is not None
+    _land(src, landing, 3, SLICES)
+    jobs.run_to_end(jobs.start_metrics_daily(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
+    assert _sorted(jobs.read_metrics_daily(spark, out)) == _sorted(metrics.metrics_daily(src))
