@@ -193,10 +193,11 @@ def day_key_table(path: str) -> StreamTable:
                     {"name": "present_rows", "type": "long", "nullable": True, "metadata": {}},
                     {"name": "opens", "type": "double", "nullable": True, "metadata": {}},
                     {"name": "clicks", "type": "double", "nullable": True, "metadata": {}},
+                    {"name": "metric_month", "type": "date", "nullable": True, "metadata": {}},
                 ],
             }
         ),
-        partition_by="metric_date",
+        partition_by="metric_month",
     )
 
 
@@ -209,13 +210,18 @@ def _write_daily_batch(out: str):
 
     def write(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates.persist()
+        updates = updates.withColumn("metric_month", F.trunc("metric_date", "month")).persist()
         try:
             keys_table.write(updates, keys_table.batch_path(batch_id))
-            # The days this batch touched: at most one per calendar date.
-            touched = [r.metric_date for r in updates.select("metric_date").distinct().collect()]
-            state = _latest(spark, keys_table, only=touched)
-            days_table.write(metrics.daily_from_rollup(state), days_table.batch_path(batch_id))
+            # The days and months this batch touched: at most one row per
+            # calendar date.
+            touched = updates.select("metric_date", "metric_month").distinct().collect()
+            months = sorted({r.metric_month for r in touched if r.metric_month is not None})
+            days = [r.metric_date for r in touched if r.metric_date is not None]
+            state = _latest(spark, keys_table, only=months).where(F.col("metric_date").isin(days))
+            days_table.write(
+                metrics.daily_from_rollup(state.drop("metric_month")), days_table.batch_path(batch_id)
+            )
         finally:
             updates.unpersist()
 
@@ -229,10 +235,10 @@ def start_metrics_daily(
     """Keep the daily metrics current.
 
     The stream's state is the (day, address) rollup. Each micro-batch writes
-    the groups it changed, laid out by day, then recomputes the metrics of
-    only the days it touched from their latest (day, address) values (read
-    with partition pruning) and writes those daily rows. Reading the daily
-    table is then a small latest-per-day read.
+    the groups it changed, laid out by month of the day, then recomputes the
+    metrics of only the days it touched from their latest (day, address)
+    values (reading only the touched months' folders) and writes those
+    daily rows. Reading the daily table is then a small latest-per-day read.
     """
     grouped = metrics.day_key_rollup(classify(stream, cols))
     writer = (
