@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 
 from mailpulse.operators import merge, metrics, prepare
 from mailpulse.sources.tables import read_table
