@@ -2,13 +2,10 @@
 
 import datetime as dt
 
-
 from mailpulse.operators import merge, metrics, prepare
 from mailpulse.sources.tables import read_table
 
 
-
-
 def test_bounds_independent_of_session_zone(spark, data_root):
     src = read_table(spark, f"{data_root}/sf0.01", "contact_rows")
     utc = prepare.filter_date_range(src, dt.date(2024, 12, 20), dt.date(2025, 1, 5)).count()
