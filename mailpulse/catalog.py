@@ -53,36 +53,43 @@ def _stored(spark: SparkSession, folder: str) -> MetricTables:
 
 
 def clean_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's address without surrounding Unicode whitespace."""
     c = prepare.classify(_contacts(spark, folder))
     return c.select("Email", "clean")
 
 
 def email_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's case-insensitive address identity (NULL unless valid)."""
     return prepare.classify(_contacts(spark, folder)).select("Email", "key")
 
 
 def email_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's lower-case domain of a valid address."""
     return prepare.classify(_contacts(spark, folder)).select("Email", "domain")
 
 
 def coerce_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """The opens and clicks counters read as numbers, junk as zero."""
     c = prepare.classify(_contacts(spark, folder))
     return c.select("opens", "clicks", "opens_value", "clicks_value")
 
 
 def parse_metric_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The export's text creation times read as calendar days."""
     src = read_table(spark, folder, "contact_import")
     c = prepare.classify(src, schema.IMPORT_COLUMNS)
     return c.select(F.col("Referido_en_fecha").alias("raw"), "metric_date")
 
 
 def project_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """The export's configured columns under their role names; clicks is not configured."""
     src = read_table(spark, folder, "contact_import")
     mapping = schema.ContactColumns(created="Referido_en_fecha", opens="opens", clicks=None)
     return schema.project_contacts(src, mapping)
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each source has the configured email and date columns."""
     sources = {
         "contact_rows": _contacts(spark, folder),
         "contact_import": read_table(spark, folder, "contact_import"),
@@ -94,47 +101,57 @@ def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows created from 20 Dec 2024 through 5 Jan 2025, whole days."""
     return prepare.filter_date_range(_contacts(spark, folder), CHRISTMAS_START, CHRISTMAS_END)
 
 
 def filter_date_range_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The same window under the legacy midnight bounds."""
     return prepare.filter_date_range(
         _contacts(spark, folder), CHRISTMAS_START, CHRISTMAS_END, midnight_bounds=True
     )
 
 
 def drop_undated(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a creation time."""
     return prepare.drop_undated(_contacts(spark, folder))
 
 
 def filter_has_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows carrying some address text."""
     return prepare.filter_has_email(_contacts(spark, folder))
 
 
 def filter_valid_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a valid (hence sendable) address."""
     return prepare.filter_valid_email(_contacts(spark, folder))
 
 
 def filter_invalid_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a malformed address."""
     return prepare.filter_invalid_email(_contacts(spark, folder))
 
 
 def filter_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of BDR agencies, Bahía destinations and pre-arrival stages."""
     return prepare.filter_dimensions(
         _contacts(spark, folder), agency="bdr", destination="bahía", condition="pre"
     )
 
 
 def filter_dimensions_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose agency contains 'no', a missing agency reading as 'None'."""
     return prepare.filter_dimensions(_contacts(spark, folder), agency="no", null_as_text=True)
 
 
 def filter_repeated(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid addresses on more than one row, with their row counts."""
     c = prepare.classify(_contacts(spark, folder))
     return prepare.filter_repeated(prepare.key_occurrences(c))
 
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row, flagged when its valid address is on more than one row."""
     return prepare.flag_duplicates(_contacts(spark, folder))
 
 
@@ -142,50 +159,62 @@ def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily email-quality counts and engagement totals."""
     return metrics.metrics_daily(_contacts(spark, folder))
 
 
 def metrics_daily_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily metrics under the legacy rules (a missing address reads as 'None')."""
     return metrics.metrics_daily(_contacts(spark, folder), null_as_text=True)
 
 
 def daily_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: rows, rows with an address, valid, invalid and sendable rows."""
     return metrics.daily_quality_counts(_contacts(spark, folder))
 
 
 def daily_unique_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: distinct valid addresses."""
     return metrics.daily_unique_emails(_contacts(spark, folder))
 
 
 def daily_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: valid rows beyond the first of each address."""
     return metrics.daily_duplicate_rows(_contacts(spark, folder))
 
 
 def daily_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: total opens and clicks."""
     return metrics.daily_engagement(_contacts(spark, folder))
 
 
 def domains_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and domain: valid rows."""
     return metrics.domains_daily(_contacts(spark, folder))
 
 
 def email_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid address: rows and first and last day."""
     return metrics.email_history(_contacts(spark, folder))
 
 
 def occurrences_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per lower-cased address, dimensions and day."""
     return metrics.occurrences_by_dimension(_contacts(spark, folder))
 
 
 def monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Email-quality counts per calendar month, distinct addresses over the month."""
     return metrics.monthly_metrics(_contacts(spark, folder))
 
 
 def kpis_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts for every agency value."""
     return metrics.kpis_by_agency(_contacts(spark, folder))
 
 
 def import_metrics_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily metrics of the all-text export, its creation times parsed leniently."""
     src = read_table(spark, folder, "contact_import")
     return metrics.metrics_daily(src, schema.IMPORT_COLUMNS)
 
@@ -198,38 +227,47 @@ def _bdr_selection(spark: SparkSession, folder: str, compat: bool = False) -> Da
 
 
 def range_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of the saved BDR, first-half-2025 report."""
     return reports.range_kpis(_bdr_selection(spark, folder))
 
 
 def range_kpis_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The same headline counts under the legacy rules."""
     return reports.range_kpis(_bdr_selection(spark, folder, compat=True))
 
 
 def range_email_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per valid address in the saved report's selection."""
     return reports.range_email_counts(_bdr_selection(spark, folder))
 
 
 def dq_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality reasons of the saved report's selection."""
     return reports.dq_reasons(_bdr_selection(spark, folder))
 
 
 def dq_reasons_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality reasons under the legacy rules."""
     return reports.dq_reasons(_bdr_selection(spark, folder, compat=True), compat=True)
 
 
 def funnel_percentages(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel percentages of the saved report's selection."""
     return reports.funnel_percentages(reports.range_kpis(_bdr_selection(spark, folder)))
 
 
 def top_domains_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most frequent domains in the saved report's selection."""
     return reports.top_domains_range(_bdr_selection(spark, folder))
 
 
 def top_domains_range_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most frequent domains, case kept as typed, under the legacy rules."""
     return reports.top_domains_range(_bdr_selection(spark, folder, compat=True), keep_case=True)
 
 
 def top_duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty most repeated addresses in the saved report's selection."""
     return reports.top_duplicate_emails(_bdr_selection(spark, folder))
 
 
@@ -237,27 +275,33 @@ def top_duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_metric_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily table with its fixed schema (domains and history load alongside)."""
     stored = _stored(spark, folder)
     return schema.conform(stored.daily, schema.DAILY_SCHEMA)
 
 
 def history_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time totals of the stored daily measures."""
     return reports.history_totals(_stored(spark, folder).daily)
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last stored day."""
     return reports.date_bounds(_stored(spark, folder).daily)
 
 
 def daily_series_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily measures, one row per day and measure."""
     return reports.daily_series_long(_stored(spark, folder).daily)
 
 
 def top_domains_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten domains with the largest stored all-time counts."""
     return reports.top_domains_history(_stored(spark, folder).domains)
 
 
 def email_history_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """The fourth page of the stored address history by occurrences."""
     return reports.email_history_ranked(_stored(spark, folder).history, page=HISTORY_PAGE)
 
 
@@ -269,21 +313,25 @@ def _second_half_2025(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily table with the second half of 2025 recomputed and upserted."""
     new = metrics.metrics_daily(_second_half_2025(spark, folder))
     return merge.upsert_daily(_stored(spark, folder).daily, new)
 
 
 def upsert_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored domain counts with the second half of 2025 upserted."""
     new = metrics.domains_daily(_second_half_2025(spark, folder))
     return merge.upsert_domains(_stored(spark, folder).domains, new)
 
 
 def upsert_email_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history merged with the second half of 2025's history."""
     new = metrics.email_history(_second_half_2025(spark, folder))
     return merge.upsert_email_history(_stored(spark, folder).history, new)
 
 
 def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The upserted daily table with creation and change stamps."""
     stored = _stored(spark, folder).daily
     new = metrics.metrics_daily(_second_half_2025(spark, folder))
     return merge.stamp_audit(stored, merge.upsert_daily(stored, new), AUDIT_RUN_TS)
@@ -300,6 +348,7 @@ def _new_store(spark: SparkSession, name: str) -> TableStore:
 
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every table from the whole source; returns the new daily table."""
     published = rebuild.full_rebuild(_contacts(spark, folder), _new_store(spark, "full_rebuild"))
     return published.daily
 
@@ -314,6 +363,7 @@ def rebuild_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_metric_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the daily, domain and history tables; returns their row counts."""
     names = (rebuild.DAILY, rebuild.DOMAINS, rebuild.HISTORY)
     published = rebuild.full_rebuild(
         _contacts(spark, folder), _new_store(spark, "write_metric_parquet"), tables=names
@@ -322,12 +372,14 @@ def write_metric_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the year/month detail dataset and read it back."""
     path = scratch_path(spark, "export_detail")
     detail.write_detail(detail.detail_rows(_contacts(spark, folder)), path)
     return detail.scan_detail(spark, path)
 
 
 def scan_detail_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail rows from 15 Nov 2024 through 10 Feb 2025, reading only those months."""
     path = scratch_path(spark, "detail")
     detail.write_detail(detail.detail_rows(_contacts(spark, folder)), path)
     return detail.scan_detail(spark, path, *DETAIL_WINDOW)
@@ -343,26 +395,32 @@ def _refresh(spark: SparkSession, folder: str, compat: bool) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the last quarter of 2025 over the stored tables; returns the daily table."""
     return _refresh(spark, folder, compat=False)
 
 
 def incremental_refresh_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The same refresh under the legacy rules (upserts, midnight bounds)."""
     return _refresh(spark, folder, compat=True)
 
 
 def refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table after replaying the logged refresh runs."""
     return refresh.refresh_replay(_contacts(spark, folder), read_table(spark, folder, "refresh_runs"))
 
 
 def range_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything the report screen shows for the saved BDR, first-half-2025 request."""
     return report.range_report(_contacts(spark, folder), BDR_FIRST_HALF_2025)
 
 
 def history_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything the all-time screen shows, from the stored tables."""
     return report.history_report(_stored(spark, folder))
 
 
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts for every saved report request."""
     return report.report_batch(_contacts(spark, folder), read_table(spark, folder, "report_requests"))
 
 
@@ -370,18 +428,22 @@ def report_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_metrics_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts with an approximate distinct-address count."""
     return approx.approx_metrics_daily(prepare.classify(_contacts(spark, folder)))
 
 
 def approx_unique_emails_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rows and approximate distinct addresses over dated rows."""
     return approx.approx_unique_emails_total(prepare.classify(_contacts(spark, folder)))
 
 
 def approx_range_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of the saved report with an approximate distinct count."""
     return approx.approx_range_kpis(_bdr_selection(spark, folder))
 
 
 def approx_top_duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses on at least 0.05 % of valid rows, with their counts."""
     return approx.heavy_addresses(prepare.classify(_contacts(spark, folder)), min_share=0.0005)
 
 
@@ -389,6 +451,7 @@ def approx_top_duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locator_contact_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid addresses grouped by shared booking locators."""
     return groups.locator_contact_groups(prepare.classify(_contacts(spark, folder)))
 
 
@@ -396,8 +459,10 @@ def locator_contact_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-week forecast of daily rows, valid and distinct addresses."""
     return forecast.daily_volume_forecast(metrics.metrics_daily(_contacts(spark, folder)))
 
 
 def engagement_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's estimated probability of an open."""
     return propensity.engagement_propensity(prepare.classify(_contacts(spark, folder)))
