@@ -20,7 +20,8 @@ How state and output work:
   the same rows, so the sink is idempotent.
 - Readers take, for every group, the row of the latest batch
   (``latest_values``). ``compact`` folds the batches into a committed
-  snapshot, so reads stay proportional to the table, not to the stream's age.
+  snapshot, so reads stay proportional to the table, not to the stream's age;
+  the sinks run it themselves every ``COMPACT_EVERY`` batches.
 
 The daily metrics need distinct addresses per day, which a streaming
 aggregation cannot count directly; the stream keeps the (day, address)
@@ -82,9 +83,21 @@ class StreamTable:
         writer.parquet(path)
 
 
+# Every this many micro-batches a sink folds its batch folders into a
+# committed snapshot, so reads never list more than this many folders.
+COMPACT_EVERY = 100
+
+
+def _maybe_compact(spark: SparkSession, batch_id: int, *tables: StreamTable) -> None:
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        for table in tables:
+            compact(spark, table)
+
+
 def _write_batch(table: StreamTable):
     def write(updates: DataFrame, batch_id: int) -> None:
         table.write(updates, table.batch_path(batch_id))
+        _maybe_compact(updates.sparkSession, batch_id, table)
 
     return write
 
@@ -224,6 +237,7 @@ def _write_daily_batch(out: str):
             )
         finally:
             updates.unpersist()
+        _maybe_compact(spark, batch_id, keys_table, days_table)
 
     return write
 
