@@ -4,8 +4,8 @@ Two addresses are linked when rows with the same locator carry them. The
 groups are the connected components of that graph. Listing every pair of
 addresses within a locator would grow with the square of the booking size
 (the agency mailbox alone shares locators with a large share of all
-guests), so each locator is contracted to a star around its smallest
-address instead: one edge per distinct (address, locator) pair.
+guests), so each locator is contracted to a star around one of its
+addresses instead: one edge per distinct (address, locator) pair.
 
 Components are found with the alternating large-star / small-star
 algorithm of Kiveris et al., "Connected Components in MapReduce and
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from mailpulse.sources.workspace import cut_lineage
 
+
 def _min_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.min("dst").alias("m"))
 
