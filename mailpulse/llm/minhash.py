@@ -12,7 +12,8 @@ probability 3e-7, and a pair at 0.3 meets in one with probability 0.02.
 Groups of copies never become pairs. Documents with equal shingle sets
 collapse into one class first. Within a band bucket each class is compared
 with one representative; only classes of one bucket that are still in
-different components afterwards are compared with each other.
+different components afterwards, and that share enough shingles with the
+rest of the bucket, are compared with each other.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailpulse.llm.frames import by_key, kept_copy
@@ -113,34 +114,54 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         hashes, bounds = shingle_sets(batch.column("text"))
-        raw = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(raw, pa.binary())], names=["doc_id", "hashes"]
-        )
+        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "hashes"])
 
 
-def _confirmed(percent: int):
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
-                a = np.frombuffer(left.as_buffer(), dtype=np.uint64)
-                b = np.frombuffer(right.as_buffer(), dtype=np.uint64)
-                few, many = (a, b) if len(a) < len(b) else (b, a)
-                at = np.minimum(np.searchsorted(many, few), len(many) - 1)
-                shared = int(np.count_nonzero(many[at] == few))
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-
-    return check
+def _similar(shared: Column, one: Column, two: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (one + two - shared)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose full shingle sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("src"), F.col("hashes").alias("left_set"))
-    right = sets.select(F.col("doc_id").alias("dst"), F.col("hashes").alias("right_set"))
-    both = pairs.join(left, "src").join(right, "dst").select("src", "dst", "left_set", "right_set")
-    return both.mapInArrow(_confirmed(percent), "src long, dst long")
+    left = sets.select(F.col("doc_id").alias("src"), F.col("hashes").alias("one"))
+    right = sets.select(F.col("doc_id").alias("dst"), F.col("hashes").alias("two"))
+    shared = F.size(F.array_intersect("one", "two"))
+    both = pairs.join(left, "src").join(right, "dst")
+    return both.where(_similar(shared, F.size("one"), F.size("two"), percent)).select("src", "dst")
+
+
+def _remaining_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share a bucket, lie in different components and may yet be similar.
+
+    ``placed`` holds (band, nth, bands, doc_id, dst, label) for every class of
+    a shared bucket. Shingles that no other open document has can't be shared,
+    which bounds the similarity of a pair from above; pairs below the
+    threshold by that bound are never made. A pair that shares several
+    buckets is made in the first of them.
+    """
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    rows = kept_copy(placed.join(kept_copy(mixed.where("low < high").select("band"), "mixed"), "band"), "open")
+    hashes = sets.join(rows.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("hashes").alias("hash"))
+    alone = hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    own = kept_copy(alone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")), "own-shingles")
+    rows = by_key(rows, own, "doc_id").withColumn("shareable", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+    # No partner can share more than this many shingles, nor be smaller than what they share.
+    rows = kept_copy(rows.where(100 * F.col("shareable") >= percent * F.col("n_shingles")), "shareable")
+    one, two = rows.alias("one"), rows.alias("two")
+    most = F.least("one.shareable", "two.shareable")
+    earlier = F.arrays_overlap(
+        F.slice("one.bands", F.lit(1), F.col("one.nth")), F.slice("two.bands", F.lit(1), F.col("two.nth"))
+    )
+    wanted = (
+        (F.col("one.band") == F.col("two.band"))
+        & (F.col("one.doc_id") > F.col("two.doc_id"))
+        & (F.col("one.label") != F.col("two.label"))
+        & (F.col("one.dst") != F.col("two.doc_id"))
+        & _similar(most, F.col("one.n_shingles"), F.col("two.n_shingles"), percent)
+        & ~earlier
+    )
+    return one.join(two, wanted).select(F.col("one.doc_id").alias("src"), F.col("two.doc_id").alias("dst"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -171,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         ),
         "classes",
     )
-    exploded = classes.select("doc_id", F.explode("bands").alias("band"))
+    exploded = classes.select("doc_id", "n_shingles", "bands", F.posexplode("bands").alias("nth", "band"))
     buckets = exploded.groupBy("band").agg(F.min("doc_id").alias("dst"), F.count(F.lit(1)).alias("n"))
     shared = kept_copy(buckets.where("n > 1").drop("n"), "buckets")
     members = kept_copy(exploded.join(shared, "band"), "members")
@@ -180,7 +201,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     involved = members.select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = kept_copy(
-        texts.join(involved, "doc_id").mapInArrow(_sets, "doc_id long, hashes binary").dropDuplicates(["doc_id"]),
+        texts.join(involved, "doc_id").mapInArrow(_sets, "doc_id long, hashes array<long>").dropDuplicates(["doc_id"]),
         "sets",
     )
     stars = members.where("doc_id <> dst").select(F.col("doc_id").alias("src"), "dst").distinct()
@@ -189,21 +210,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     # Classes of one bucket that the representative has not brought together.
     label = F.coalesce("label", "doc_id").alias("label")
-    placed = kept_copy(
-        by_key(members, labels.withColumnRenamed("node", "doc_id"), "doc_id").select("band", "doc_id", "dst", label),
-        "placed",
-    )
-    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed = kept_copy(mixed.where("low < high").select("band"), "mixed")
-    open_rows = placed.join(mixed, "band")
-    one = open_rows.select("band", F.col("doc_id").alias("src"), F.col("label").alias("a"), F.col("dst").alias("done"))
-    two = open_rows.select("band", F.col("doc_id").alias("dst"), F.col("label").alias("b"))
-    rest = (
-        one.join(two, "band")
-        .where((F.col("src") > F.col("dst")) & (F.col("a") != F.col("b")) & (F.col("dst") != F.col("done")))
-        .select("src", "dst")
-        .distinct()
-    )
+    placed = by_key(members, labels.withColumnRenamed("node", "doc_id"), "doc_id").select(*members.columns, label)
+    rest = _remaining_pairs(kept_copy(placed, "placed"), sets, percent)
     more = kept_copy(_links(rest, sets, percent), "more-links")
     if not more.isEmpty():
         labels = kept_copy(connected_components(links.unionByName(more)), "all-labels")
