@@ -203,6 +203,16 @@ def occurrences_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.occurrences_by_dimension(_contacts(spark, folder))
 
 
+def email_history_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid address's rows and bookings per agency."""
+    return metrics.email_history_by_agency(_contacts(spark, folder))
+
+
+def invalid_email_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed addresses per day by why their format fails."""
+    return metrics.invalid_email_reasons(_contacts(spark, folder))
+
+
 def monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Email-quality counts per calendar month, distinct addresses over the month."""
     return metrics.monthly_metrics(_contacts(spark, folder))

@@ -8,10 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
+from mailpulse.functions.email import WHITESPACE
+
 # Text creation times that carry a readable calendar day: YYYY-MM-DD,
 # optionally followed by a space or T, HH:MM:SS, a fraction and a Z or
 # +-HH:MM offset. The offset is not applied: the written day is the day.
-_ISO_DAY = r"\A\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
+_ISO_DAY = r"\A\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def parse_text_day(text: Column) -> Column:
@@ -20,7 +22,7 @@ def parse_text_day(text: Column) -> Column:
     Day-first dates, ``0000-00-00``, impossible dates (``2025-02-30``, month
     13), words and empty text give NULL rather than an error.
     """
-    t = F.btrim(text.cast("string"))
+    t = F.btrim(text.cast("string"), F.lit(WHITESPACE))
     head = F.substring(t, 1, 10)
     readable = t.rlike(_ISO_DAY) & (F.substring(t, 1, 4) != F.lit("0000"))
     return F.when(readable, F.try_to_date(head, "yyyy-MM-dd"))

@@ -1,13 +1,9 @@
 """Approximate aggregates for very large contact tables.
 
-Per-day distinct counts of large days use Spark's HyperLogLog++ sketches
-(``approx_count_distinct``): each task folds its rows into a fixed-size
-sketch per day, so the shuffle carries sketches instead of every distinct
-(day, address) pair. The default relative standard deviation of 0.005
-gives an actual standard error near 0.4 %, so a 2 % tolerance is about
-five standard errors. Whole-table distinct counts use mergeable
-DataSketches HLL sketches (``hll_sketch_agg``), merged in two levels.
-Small groups are counted exactly (see ``EXACT_BELOW``).
+Distinct counts use mergeable DataSketches HLL sketches: each task folds
+its rows into a fixed-size sketch per group, so the shuffle carries
+sketches instead of every distinct address. With 2^16 buckets the standard
+error is near 0.4 %, and small groups are counted almost exactly.
 
 Heavy hitters use two passes. The first finds candidates with mergeable
 frequent-items sketches, merged in two levels; the second counts the
@@ -19,124 +15,63 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailpulse.operators.metrics import dated
 from mailpulse.sources.workspace import cut_lineage
 
-DEFAULT_RSD = 0.005
-
 # Groups of scan tasks whose sketches are merged together before the final
 # merge of one sketch per group.
 CANDIDATE_GROUPS = 1024
 
-# Groups with at most this many valid rows get an exact distinct count. A
-# sketch's register collisions make small counts off by one or two, which
-# is a large relative error; small groups are cheap to count exactly, as
-# HyperLogLog++'s sparse mode would. Large groups keep the sketch.
-EXACT_BELOW = 100_000
-
+# Base-2 logarithm of a sketch's buckets.
+HLL_LG_K = 16
 
-def _distinct_keys(classified: DataFrame, groups: list[str], rsd: float) -> DataFrame:
-    """Per group: total rows, valid rows and distinct keys (exact or estimated).
 
-    A first aggregation counts rows per group. Groups above ``EXACT_BELOW``
-    valid rows are tagged through a broadcast of that per-group table (one
-    row per group; for days, at most one row per calendar date), and only
-    their rows feed sketches; the other groups' keys are counted exactly.
-    No group builds both.
-    """
-    counts = classified.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if(F.col("valid")).cast("long").alias("_valid"),
-    )
-    large = counts.where(F.col("_valid") > EXACT_BELOW).select(*groups, F.lit(True).alias("_large"))
-    keyed = classified.where(F.col("key").isNotNull()).join(F.broadcast(large), groups, "left")
-    exact = (
-        keyed.where(F.col("_large").isNull())
-        .groupBy(*groups)
-        .agg(F.count_distinct("key").cast("double").alias("_distinct"))
-    )
-    sketched = (
-        keyed.where(F.col("_large"))
-        .groupBy(*groups)
-        .agg(F.approx_count_distinct("key", rsd).cast("double").alias("_distinct"))
-    )
-    distinct = exact.unionByName(sketched)
-    return counts.join(distinct, groups, "left").select(
-        *groups, "_total", "_valid", F.coalesce("_distinct", F.lit(0.0)).alias("_distinct")
-    )
+def _rows_if(condition: Column) -> Column:
+    return F.count_if(condition).cast("long")
 
 
-# DataSketches HLL precision for whole-table estimates: 2^16 buckets, a
-# relative standard error near 0.4 %.
-HLL_LG_K = 16
+def _estimate(sketch: Column) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
-def _sketched_distinct(rows: DataFrame, column: str) -> DataFrame:
-    """One row ``_distinct``: the estimated distinct count of ``column``.
+def _totals(rows: DataFrame) -> DataFrame:
+    """One row: rows, present rows, valid rows and the estimated distinct keys.
 
-    Each task builds one mergeable HLL sketch; sketches are unioned first
-    within ``CANDIDATE_GROUPS`` groups of tasks and then once, so no task
-    merges the sketches of all others.
+    Counts and sketches are combined first within ``CANDIDATE_GROUPS`` groups
+    of tasks and then once, so no task merges the sketches of all others.
     """
     per_group = rows.groupBy((F.spark_partition_id() % CANDIDATE_GROUPS).alias("_g")).agg(
-        F.hll_sketch_agg(column, HLL_LG_K).alias("_s")
-    )
-    return per_group.agg(F.hll_sketch_estimate(F.hll_union_agg("_s")).cast("double").alias("_distinct"))
-
-
-def _distinct_total(classified: DataFrame, rsd: float) -> DataFrame:
-    """One row over all rows: rows, present rows, valid rows, distinct keys.
-
-    The three counts are taken first (a tiny aggregate read on the driver);
-    the distinct count is exact when the valid rows are at most
-    ``EXACT_BELOW`` and sketched otherwise. ``rsd`` is kept for the per-group
-    estimates; whole-table sketches use ``HLL_LG_K``.
-    """
-    base = classified.agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if(F.col("present")).cast("long").alias("_present"),
-        F.count_if(F.col("valid")).cast("long").alias("_valid"),
-    ).first()
-    keys = classified.where(F.col("key").isNotNull()).select("key")
-    if base._valid <= EXACT_BELOW:
-        distinct = keys.agg(F.count_distinct("key").cast("double").alias("_distinct"))
-    else:
-        distinct = _sketched_distinct(keys, "key")
-    return distinct.select(
-        F.lit(base._total).cast("long").alias("_total"),
-        F.lit(base._present).cast("long").alias("_present"),
-        F.lit(base._valid).cast("long").alias("_valid"),
-        "_distinct",
+        F.count(F.lit(1)).alias("total"),
+        _rows_if(F.col("present")).alias("present"),
+        _rows_if(F.col("valid")).alias("valid"),
+        F.hll_sketch_agg("key", HLL_LG_K).alias("sketch"),
     )
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(f"_{c}") for c in ("total", "present", "valid")]
+    return per_group.agg(*counts, _estimate(F.hll_union_agg("sketch")).alias("_distinct"))
 
 
-def approx_metrics_daily(classified: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_metrics_daily(classified: DataFrame) -> DataFrame:
     """Per day: exact rows and valid rows, approximate distinct valid keys."""
-    d = _distinct_keys(dated(classified), ["metric_date"], rsd)
-    return d.select(
-        "metric_date",
-        F.col("_total").alias("total_rows"),
-        F.col("_valid").alias("valid_emails"),
-        F.col("_distinct").alias("unique_valid_emails_approx"),
+    return dated(classified).groupBy("metric_date").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        _rows_if(F.col("valid")).alias("valid_emails"),
+        _estimate(F.hll_sketch_agg("key", HLL_LG_K)).alias("unique_valid_emails_approx"),
     )
 
 
-def approx_unique_emails_total(classified: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_unique_emails_total(classified: DataFrame) -> DataFrame:
     """Over dated rows: exact valid rows and approximate distinct valid keys."""
-    d = _distinct_total(dated(classified), rsd)
-    return d.select(
-        F.col("_valid").alias("valid_emails"),
-        F.col("_distinct").alias("unique_valid_emails_approx"),
+    return _totals(dated(classified)).select(
+        F.col("_valid").alias("valid_emails"), F.col("_distinct").alias("unique_valid_emails_approx")
     )
 
 
-def approx_range_kpis(selected: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_range_kpis(selected: DataFrame) -> DataFrame:
     """Exact headline counts with an approximate distinct sendable count."""
-    d = _distinct_total(selected, rsd)
-    return d.select(
+    return _totals(selected).select(
         F.col("_total").alias("total"),
         F.col("_present").alias("with_email"),
         F.col("_valid").alias("valid"),
@@ -159,7 +94,7 @@ def heavy_addresses(classified: DataFrame, min_share: float = 0.0005) -> DataFra
     """
     if not 0.0001 <= min_share < 1:
         raise ValueError("min_share must lie in [0.0001, 1)")
-    tracked = min(1_000_000, int(math.ceil(7 / min_share)))
+    tracked = math.ceil(7 / min_share)
     valid = classified.where(F.col("key").isNotNull()).select("key")
     per_group = valid.groupBy((F.spark_partition_id() % CANDIDATE_GROUPS).alias("_g")).agg(
         F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("_s")

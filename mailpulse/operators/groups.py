@@ -12,7 +12,8 @@ algorithm of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (SoCC 2014), which converges in O(log^2 n) rounds. Every round is
 a grouped minimum and a join on the node id: no task ever holds a whole
 component, a high-degree node's edges are spread by the join's skew
-handling, and each round's edges are checkpointed to the shared folder to
+handling (each grouped minimum is checkpointed first, since adaptive
+execution splits a key only between two plain shuffles), and each round's edges are checkpointed to the shared folder to
 keep lineage short. The edge set is final when every edge points at a
 node that has no edge of its own (all components are stars around their
 smallest node), an exact test.
@@ -33,7 +34,7 @@ def _min_neighbour(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to u's smallest neighbour-or-self."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    m = _min_neighbour(both).withColumn("m", F.least("m", "src"))
+    m = cut_lineage(_min_neighbour(both)).withColumn("m", F.least("m", "src"))
     out = both.join(m, "src").where(F.col("dst") > F.col("src"))
     # Duplicates are removed by the small-star step that always follows.
     return out.select(F.col("dst").alias("src"), F.col("m").alias("dst")).where(
@@ -46,7 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst"))
-    m = _min_neighbour(oriented)
+    m = cut_lineage(_min_neighbour(oriented))
     joined = oriented.join(m, "src")
     to_min = joined.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     self_to_min = m.select("src", F.col("m").alias("dst"))
@@ -132,4 +133,4 @@ def locator_contact_groups(classified: DataFrame, locator_column: str = "Localiz
     sizes = labelled.groupBy("label").agg(
         F.min("email").alias("group_id"), F.count(F.lit(1)).alias("group_size")
     )
-    return labelled.join(sizes, "label").select("email", "group_id", "group_size")
+    return labelled.join(cut_lineage(sizes), "label").select("email", "group_id", "group_size")

@@ -16,9 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailpulse.functions import WHITESPACE
 from mailpulse.operators.prepare import classify
 from mailpulse.sources.schema import DEFAULT_COLUMNS, ContactColumns
 
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 
 def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
@@ -163,6 +166,61 @@ def email_history(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> Data
     )
 
 
+def email_history_by_agency(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Per valid key and agency value: dated rows, distinct bookings, first and last day.
+
+    An address that many bookings of one agency carry is most likely the
+    agency's own, typed in place of the guests'. Agencies are compared as
+    written; NULL is one agency. Bookings without a locator are not counted.
+    """
+    locator = F.col(f"`{cols.locator}`")
+    c = dated(classify(df, cols)).where(F.col("valid")).select(
+        F.col("key").alias("email"), F.col(f"`{cols.agency}`").alias("agency"), "metric_date",
+        F.when(locator != "", locator).alias("booking"),
+    )
+    # Rows of one booking collapse first, which spreads an address with very many bookings over the tasks.
+    bookings = c.groupBy("email", "agency", "booking").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("metric_date").alias("first"), F.max("metric_date").alias("last")
+    )
+    return bookings.groupBy("email", "agency").agg(
+        F.sum("rows").alias("occurrences"),
+        F.count("booking").alias("bookings"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+    )
+
+
+# Texts typed where there is no address, in lower case.
+PLACEHOLDERS = ["n/a", "sin correo", "no tiene", "null", "none", "0", "-", "."]
+
+
+def invalid_email_reasons(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Per day, the malformed addresses by the first reason that fits.
+
+    Reasons in order: placeholder, no_at, several_at, inner_space,
+    non_ascii, no_top_level_domain, other. They add up to the day's invalid
+    addresses.
+    """
+    clean = F.col("clean")
+    ats = F.length(clean) - F.length(F.translate(clean, "@", ""))
+    reason = (
+        F.when(F.translate(clean, _UPPER, _UPPER.lower()).isin(PLACEHOLDERS), "placeholder")
+        .when(ats == 0, "no_at")
+        .when(ats > 1, "several_at")
+        .when(F.translate(clean, WHITESPACE, "") != clean, "inner_space")
+        .when(clean.rlike("[^\\x00-\\x7F]"), "non_ascii")
+        .when(~clean.rlike("\\.[A-Za-z]{2,}\\z"), "no_top_level_domain")
+        .otherwise("other")
+    )
+    c = dated(classify(df, cols)).where(F.col("present") & ~F.col("valid"))
+    return c.groupBy("metric_date", reason.alias("reason")).agg(F.count(F.lit(1)).alias("invalid_rows"))
+
+
+def _lower_each(text: Column) -> Column:
+    """Lower case character by character: a capital sigma becomes the same letter anywhere in a word."""
+    return F.lower(F.translate(text, "\u03a3", "\u03c3"))
+
+
 DIMENSION_KEYS = ["email", "agency", "Destination", "condactivacion", "Localizador", "metric_date"]
 
 
@@ -174,7 +232,7 @@ def occurrences_by_dimension(df: DataFrame, cols: ContactColumns = DEFAULT_COLUM
     """
     c = classify(df, cols)
     keys = [
-        F.lower(F.col(f"`{cols.email}`")).alias("email"),
+        _lower_each(F.col(f"`{cols.email}`")).alias("email"),
         F.col(f"`{cols.agency}`").alias("agency"),
         F.col(f"`{cols.destination}`").alias("Destination"),
         F.col(f"`{cols.condition}`").alias("condactivacion"),
@@ -188,7 +246,7 @@ def occurrences_from_detail(detail: DataFrame) -> DataFrame:
     """The same counts from the detail dataset, which holds these columns."""
     return _count_dimensions(
         detail.select(
-            F.lower("Email").alias("email"),
+            _lower_each(F.col("Email")).alias("email"),
             "agency",
             "Destination",
             "condactivacion",

@@ -1,6 +1,6 @@
 """Cross-check SQL (DuckDB) stating what the daily, monthly and per-agency aggregates return."""
 
-from mailpulse.operators.classify_sql import DAILY_SELECT, IMPORT_DAY_SQL, classified
+from mailpulse.operators.classify_sql import DAILY_SELECT, IMPORT_DAY_SQL, WHITESPACE_SQL, classified
 
 METRICS_DAILY = classified() + DAILY_SELECT
 
@@ -70,3 +70,23 @@ SELECT agency, count(*)::BIGINT AS total,
        count(DISTINCT key)::BIGINT AS unique_sendable
 FROM c GROUP BY agency
 """
+
+EMAIL_HISTORY_BY_AGENCY = classified() + """
+SELECT key AS email, agency, count(*)::BIGINT AS occurrences,
+       count(DISTINCT nullif(Localizador, ''))::BIGINT AS bookings,
+       min(day) AS first_seen, max(day) AS last_seen
+FROM c WHERE day IS NOT NULL AND valid GROUP BY key, agency
+"""
+
+INVALID_EMAIL_REASONS = classified() + f"""
+SELECT day AS metric_date,
+       CASE WHEN lower(clean) IN ('n/a', 'sin correo', 'no tiene', 'null', 'none', '0', '-', '.') THEN 'placeholder'
+            WHEN NOT contains(clean, '@') THEN 'no_at'
+            WHEN len(string_split(clean, '@')) > 2 THEN 'several_at'
+            WHEN translate(clean, {WHITESPACE_SQL}, '') <> clean THEN 'inner_space'
+            WHEN strlen(clean) > length(clean) THEN 'non_ascii'
+            WHEN NOT regexp_matches(clean, '[.][A-Za-z][A-Za-z]+$') THEN 'no_top_level_domain'
+            ELSE 'other' END AS reason,
+       count(*)::BIGINT AS invalid_rows
+FROM c WHERE day IS NOT NULL AND present AND NOT valid GROUP BY 1, 2
+"""

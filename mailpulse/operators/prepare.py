@@ -34,6 +34,7 @@ from mailpulse.functions import (
 from mailpulse.functions.dates import wall_clock
 from mailpulse.functions.email import NULL_AS_TEXT
 from mailpulse.sources.schema import DEFAULT_COLUMNS, ContactColumns, require_contact_columns
+from mailpulse.sources.workspace import cut_lineage
 
 DERIVED = ["clean", "present", "valid", "key", "domain", "metric_date", "opens_value", "clicks_value"]
 
@@ -262,15 +263,14 @@ def flag_duplicates(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> Da
     aggregation (only keys are shuffled) and joined back on the key. Rows
     without a valid key never take part in the join: in a shuffle join they
     would all share the NULL key and land in one task, so they are flagged
-    false directly and unioned back. Adaptive execution splits a hot key's
-    partition on the probe side. The repeated-key table grows with the data
-    and is never forced into a broadcast.
+    false directly and unioned back. The repeated keys are checkpointed
+    before the join: adaptive execution splits a hot key's rows only where
+    both sides come straight from a shuffle, not from an aggregation.
     """
     c = classify(df, cols)
     source_cols = [_col(x) for x in df.columns]
-    repeated = filter_repeated(key_occurrences(c)).select(
-        F.col("email").alias("_repeated_key"), F.lit(True).alias("_repeated")
-    )
+    repeated = cut_lineage(filter_repeated(key_occurrences(c)).select(F.col("email").alias("_repeated_key")))
+    repeated = repeated.withColumn("_repeated", F.lit(True))
     keyed = c.where(F.col("key").isNotNull())
     joined = keyed.join(repeated, keyed["key"] == repeated["_repeated_key"], "left").select(
         *source_cols, F.coalesce(F.col("_repeated"), F.lit(False)).alias("is_duplicate")

@@ -68,8 +68,8 @@ def engagement_propensity(
     """Score every contact row; train on a deterministic share of the rows.
 
     Rows are assigned to training or held-out by a hash of their content,
-    so reruns split the same way. Output: the four dimensions, domain,
-    label, open_probability and ``held_out``.
+    so reruns split the same way. Output: the address as typed, the
+    booking locator, the three dimensions, domain, label, open_probability and ``held_out``.
     """
     frame = propensity_frame(classified, cols).withColumn(
         "held_out",
@@ -78,6 +78,8 @@ def engagement_propensity(
     )
     model = train_propensity(frame.where(~F.col("held_out")))
     return score(model, frame).select(
+        F.col(f"`{cols.email}`").alias("Email"),
+        F.col(f"`{cols.locator}`").alias("Localizador"),
         F.col(f"`{cols.agency}`").alias("agency"),
         F.col(f"`{cols.destination}`").alias("Destination"),
         F.col(f"`{cols.condition}`").alias("condactivacion"),

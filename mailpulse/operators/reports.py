@@ -247,11 +247,6 @@ def top_domains_history(domains: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-# Pages ending within this many rows are cut from a top-k in one task;
-# deeper pages are ranked across the cluster (see ``rank_by``).
-TOP_K_PAGE_LIMIT = 100_000
-
-
 def rank_by(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """``df`` with ``rank`` (1, 2, ...) in the given total order, computed distributedly.
 
@@ -285,20 +280,13 @@ def rank_by(df: DataFrame, order: list[Column], partitions: int | None = None) -
 def email_history_ranked(history: DataFrame, page: int = 0, size: int = 10) -> DataFrame:
     """One page of the stored history, by occurrences descending.
 
-    Ties go to the smaller address; ``rank`` counts from 1. Early pages come
-    from a top-k of ``(page + 1) * size`` rows; pages beyond
-    ``TOP_K_PAGE_LIMIT`` rows are ranked across the cluster, so no task ever
-    holds more than its own partition of the history.
+    Ties go to the smaller address; ``rank`` counts from 1. Only the page
+    itself is numbered. To number the whole history, use ``rank_by``.
     """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
     order = [F.desc("occurrences"), F.asc("email")]
+    first = page * size
     cols = history.select("email", "occurrences", "first_seen", "last_seen")
-    first, last = page * size, (page + 1) * size
-    if last <= TOP_K_PAGE_LIMIT:
-        top = cols.orderBy(*order).limit(last)
-        # The window sees only the top-k rows, already in one partition.
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    else:
-        ranked = rank_by(cols, order)
-    return ranked.where((F.col("rank") > first) & (F.col("rank") <= last))
+    rows = cols.orderBy(*order).offset(first).limit(size)
+    return rows.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + first).cast("long"))

@@ -134,10 +134,6 @@ def incremental_refresh(
     return Published(store, version)
 
 
-# Largest day span whose per-day writer table is broadcast (about 24 MB).
-MAX_BROADCAST_DAYS = 1_000_000
-
-
 def last_writer_by_day(runs: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """For each day in [first_day, last_day], the last finished run covering it.
 
@@ -191,10 +187,8 @@ def refresh_replay(
     empty = metrics.daily_from_rollup(metrics.day_key_rollup(c.limit(0)))
     if bounds is None or bounds.lo is None:
         return empty.withColumn("run_id", F.lit(None).cast("long"))
-    writers = last_writer_by_day(runs, bounds.lo, bounds.hi)
-    if (bounds.hi - bounds.lo).days < MAX_BROADCAST_DAYS:
-        # One row per calendar day between the first and last dated row.
-        writers = F.broadcast(writers)
+    # One row per calendar day at most, and dates end in the year 9999: under four million small rows.
+    writers = F.broadcast(last_writer_by_day(runs, bounds.lo, bounds.hi))
     visible = c.join(writers, "metric_date").where(F.col(loaded_column) <= F.col("started_at"))
     rollup = visible.groupBy("metric_date", "key", "run_id").agg(
         F.count(F.lit(1)).alias("rows"),

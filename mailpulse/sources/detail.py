@@ -61,13 +61,11 @@ def write_detail(rows: DataFrame, path: str, mode: str = "errorifexists") -> Non
     By default an existing ``path`` is an error rather than replaced; pass
     ``mode="overwrite"`` to replace it, or use a ``TableStore`` version.
 
-    There is no shuffle before the write: contact tables are stored roughly
-    in load order, which follows creation time, so each input split only
-    touches a few month folders. Repartitioning by (year, month) instead
-    would send a whole month to a single task.
+    Rows are rebalanced by month first, which gives each month few files and
+    splits large months over several tasks.
     """
     (
-        rows.write.mode(mode)
+        rows.hint("rebalance", "year", "month").write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("year", "month")
         .parquet(path)

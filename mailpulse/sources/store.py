@@ -79,6 +79,9 @@ class TableStore:
         the write only when an earlier attempt of the same version stopped
         while writing it.
         """
+        if partition_by:
+            # Few files per folder, and large folders split over several tasks.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

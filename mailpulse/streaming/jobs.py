@@ -5,27 +5,20 @@ Structured Streaming and keeps an aggregate exactly current, late rows
 included: a row created weeks before it lands simply updates the state
 of its (old) day.
 
-How state and output work:
-
-- The grouping runs in Spark's streaming aggregation in ``update`` mode.
-  Its state (per day and address for the daily metrics, per address for
-  the history, ...) lives in the state store under the query's checkpoint,
-  together with the offsets of the files already read. A restarted query
-  resumes from the last committed batch: no row is lost or counted twice.
-  No watermark is set, because the results must stay exact for rows of any
-  lateness; on large tables, use the RocksDB state store provider.
-- Every micro-batch's updated groups (their complete new values, not
-  increments) are written by ``foreachBatch`` to a folder named after the
-  batch id. A batch replayed after a failure rewrites the same folder with
-  the same rows, so the sink is idempotent.
-- Readers take, for every group, the row of the latest batch
-  (``latest_values``). ``compact`` folds the batches into a committed
-  snapshot, so reads stay proportional to the table, not to the stream's age;
-  the sinks run it themselves every ``COMPACT_EVERY`` batches.
-
-The daily metrics need distinct addresses per day, which a streaming
-aggregation cannot count directly; the stream keeps the (day, address)
-rollup and the daily table is aggregated from its latest values.
+How it works:
+
+- Every value kept is a sum, a minimum or a maximum, so a micro-batch is
+  aggregated on its own and its groups are written by ``foreachBatch`` to a
+  folder named after the batch id. No state store is needed, however old
+  the table. A batch replayed after a failure rewrites the same folder with
+  the same rows; a restarted query resumes with the files not yet read.
+- Readers combine the increments of every group (``current_values``).
+  ``compact`` folds the batches into a committed snapshot, so reads stay
+  proportional to the table, not to the stream's age; the sinks run it
+  themselves every ``COMPACT_EVERY`` batches.
+
+Distinct addresses per day do not add up, so the daily stream keeps the
+(day, address) rollup and the daily table is aggregated from it.
 
 The detail export needs no state: it appends to the year/month folders
 through Spark's file sink, whose commit log writes every row exactly once
@@ -34,7 +27,8 @@ across restarts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,38 +43,39 @@ from mailpulse.sources.schema import DAILY_SCHEMA, DEFAULT_COLUMNS, ContactColum
 
 
 def contact_stream(
-    spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream of the contact rows landing as Parquet files under ``landing``.
 
-    ``landing`` may be a glob. Files are taken oldest first.
+    ``landing`` may be a glob. Files are taken oldest first, all new ones at
+    once unless ``max_files_per_trigger`` says how many.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 @dataclass(frozen=True)
 class StreamTable:
-    """An aggregate kept by a stream: its batch folders and its group keys."""
+    """An aggregate kept by a stream: its folder, group keys and schema.
+
+    ``combine`` names how increments of a value are combined: min or max; others are summed.
+    """
 
     path: str
     keys: tuple[str, ...]
     schema: StructType
-    # A key column to lay batch folders and snapshots out by, so that reads
-    # of a few of its values prune the rest.
-    partition_by: str | None = None
+    combine: dict[str, str] = field(default_factory=dict)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/updates/batch_id={batch_id:012d}"
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        writer = rows.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(path)
+    def combined(self, rows: DataFrame) -> DataFrame:
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        return rows.groupBy(*self.keys).agg(
+            *(getattr(F, self.combine.get(v, "sum"))(v).alias(v) for v in values)
+        ).select([f.name for f in self.schema.fields])
 
 
 # Every this many micro-batches a sink folds its batch folders into a
@@ -88,16 +83,11 @@ class StreamTable:
 COMPACT_EVERY = 100
 
 
-def _maybe_compact(spark: SparkSession, batch_id: int, *tables: StreamTable) -> None:
-    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-        for table in tables:
-            compact(spark, table)
-
-
-def _write_batch(table: StreamTable):
-    def write(updates: DataFrame, batch_id: int) -> None:
-        table.write(updates, table.batch_path(batch_id))
-        _maybe_compact(updates.sparkSession, batch_id, table)
+def _write_batch(table: StreamTable, aggregate: Callable[[DataFrame], DataFrame]):
+    def write(rows: DataFrame, batch_id: int) -> None:
+        aggregate(rows).write.mode("overwrite").parquet(table.batch_path(batch_id))
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact(rows.sparkSession, table)
 
     return write
 
@@ -118,35 +108,19 @@ def _updates(spark: SparkSession, table: StreamTable) -> DataFrame:
     )
 
 
-def _latest(
-    spark: SparkSession, table: StreamTable, upto: int | None = None, only: list | None = None
-) -> DataFrame:
+def current_values(spark: SparkSession, table: StreamTable, upto: int | None = None) -> DataFrame:
+    """The current value of every group, after batch ``upto`` if given.
+
+    Reads the latest committed snapshot, if any, and only the batches after it.
+    """
     updates = _updates(spark, table)
     if upto is not None:
         updates = updates.where(F.col("batch_id") <= upto)
     base = _committed_snapshot(spark, table)
     if base is not None:
-        snap_path = f"{table.path}/snapshots/through={base}"
-        snapshot = spark.read.schema(table.schema).option("basePath", snap_path).parquet(snap_path)
-        updates = updates.where(F.col("batch_id") > base).unionByName(
-            snapshot.withColumn("batch_id", F.lit(base).cast("long"))
-        )
-    if only is not None:
-        # Values of the partition column: folders of other values are skipped.
-        updates = updates.where(F.col(table.partition_by).isin(only))
-    values = [f.name for f in table.schema.fields if f.name not in table.keys]
-    latest = updates.groupBy(*table.keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*table.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def latest_values(spark: SparkSession, table: StreamTable) -> DataFrame:
-    """The current value of every group: its row from the latest batch.
-
-    Reads the latest committed snapshot, if any, and only the batches after it.
-    """
-    return _latest(spark, table)
+        snapshot = spark.read.schema(table.schema).parquet(f"{table.path}/snapshots/through={base}")
+        updates = updates.where(F.col("batch_id") > base).drop("batch_id").unionByName(snapshot)
+    return table.combined(updates)
 
 
 def compact(spark: SparkSession, table: StreamTable) -> int | None:
@@ -162,7 +136,8 @@ def compact(spark: SparkSession, table: StreamTable) -> int | None:
     current = _committed_snapshot(spark, table)
     if last is None or (current is not None and current >= last):
         return current
-    table.write(_latest(spark, table, upto=last), f"{table.path}/snapshots/through={last}")
+    folded = current_values(spark, table, upto=last)
+    folded.write.mode("overwrite").parquet(f"{table.path}/snapshots/through={last}")
     spark.createDataFrame([(last,)], "through long").coalesce(1).write.mode("append").json(
         f"{table.path}/snapshots/_committed"
     )
@@ -176,97 +151,36 @@ def _run(query: StreamingQuery) -> None:
 
 
 def _start_updates(
-    grouped: DataFrame, table: StreamTable, checkpoint: str, available_now: bool
+    stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], table: StreamTable, checkpoint: str,
+    available_now: bool,
 ) -> StreamingQuery:
-    writer = (
-        grouped.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(table))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(_write_batch(table, aggregate)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 # ------------------------------------------------------------------- jobs
 
-DAY_KEYS_TABLE_KEYS = ("metric_date", "key")
-
-
 def day_key_table(path: str) -> StreamTable:
-    return StreamTable(
-        f"{path}/day_keys",
-        DAY_KEYS_TABLE_KEYS,
-        StructType.fromJson(
-            {
-                "type": "struct",
-                "fields": [
-                    {"name": "metric_date", "type": "date", "nullable": True, "metadata": {}},
-                    {"name": "key", "type": "string", "nullable": True, "metadata": {}},
-                    {"name": "rows", "type": "long", "nullable": True, "metadata": {}},
-                    {"name": "present_rows", "type": "long", "nullable": True, "metadata": {}},
-                    {"name": "opens", "type": "double", "nullable": True, "metadata": {}},
-                    {"name": "clicks", "type": "double", "nullable": True, "metadata": {}},
-                    {"name": "metric_month", "type": "date", "nullable": True, "metadata": {}},
-                ],
-            }
-        ),
-        partition_by="metric_month",
-    )
-
-
-def daily_table(path: str) -> StreamTable:
-    return StreamTable(f"{path}/daily", ("metric_date",), DAILY_SCHEMA)
-
-
-def _write_daily_batch(out: str):
-    keys_table, days_table = day_key_table(out), daily_table(out)
-
-    def write(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates = updates.withColumn("metric_month", F.trunc("metric_date", "month")).persist()
-        try:
-            keys_table.write(updates, keys_table.batch_path(batch_id))
-            # The days and months this batch touched: at most one row per
-            # calendar date.
-            touched = updates.select("metric_date", "metric_month").distinct().collect()
-            months = sorted({r.metric_month for r in touched if r.metric_month is not None})
-            days = [r.metric_date for r in touched if r.metric_date is not None]
-            state = _latest(spark, keys_table, only=months).where(F.col("metric_date").isin(days))
-            days_table.write(
-                metrics.daily_from_rollup(state.drop("metric_month")), days_table.batch_path(batch_id)
-            )
-        finally:
-            updates.unpersist()
-        _maybe_compact(spark, batch_id, keys_table, days_table)
-
-    return write
+    schema = StructType().add("metric_date", "date").add("key", "string").add("rows", "long")
+    schema = schema.add("present_rows", "long").add("opens", "double").add("clicks", "double")
+    return StreamTable(path, ("metric_date", "key"), schema)
 
 
 def start_metrics_daily(
     stream: DataFrame, out: str, checkpoint: str, cols: ContactColumns = DEFAULT_COLUMNS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the daily metrics current.
-
-    The stream's state is the (day, address) rollup. Each micro-batch writes
-    the groups it changed, laid out by month of the day, then recomputes the
-    metrics of only the days it touched from their latest (day, address)
-    values (reading only the touched months' folders) and writes those
-    daily rows. Reading the daily table is then a small latest-per-day read.
-    """
-    grouped = metrics.day_key_rollup(classify(stream, cols))
-    writer = (
-        grouped.writeStream.outputMode("update")
-        .foreachBatch(_write_daily_batch(out))
-        .option("checkpointLocation", checkpoint)
+    """Keep the (day, address) rollup current, from which the daily metrics are read."""
+    return _start_updates(
+        stream, lambda rows: metrics.day_key_rollup(classify(rows, cols)), day_key_table(out), checkpoint, available_now
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
 
 def read_metrics_daily(spark: SparkSession, out: str) -> DataFrame:
     """The current daily metrics kept by ``start_metrics_daily``."""
-    return latest_values(spark, daily_table(out)).select([f.name for f in DAILY_SCHEMA.fields])
+    daily = metrics.daily_from_rollup(current_values(spark, day_key_table(out)))
+    return daily.select([f.name for f in DAILY_SCHEMA.fields])
 
 
 def domains_table(path: str) -> StreamTable:
@@ -282,13 +196,13 @@ def start_domains_daily(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the valid rows per day and domain current."""
-    c = metrics.dated(classify(stream, cols)).where(F.col("valid"))
-    grouped = c.groupBy("metric_date", "domain").agg(F.count(F.lit(1)).alias("cnt"))
-    return _start_updates(grouped, domains_table(out), checkpoint, available_now)
+    return _start_updates(
+        stream, lambda rows: metrics.domains_daily(rows, cols), domains_table(out), checkpoint, available_now
+    )
 
 
 def read_domains_daily(spark: SparkSession, out: str) -> DataFrame:
-    return latest_values(spark, domains_table(out))
+    return current_values(spark, domains_table(out))
 
 
 def history_table(path: str) -> StreamTable:
@@ -300,6 +214,7 @@ def history_table(path: str) -> StreamTable:
         .add("occurrences", "long")
         .add("first_seen", "date")
         .add("last_seen", "date"),
+        {"first_seen": "min", "last_seen": "max"},
     )
 
 
@@ -308,17 +223,13 @@ def start_email_history(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep every valid address's count and first and last day current."""
-    c = metrics.dated(classify(stream, cols)).where(F.col("valid"))
-    grouped = c.groupBy(F.col("key").alias("email")).agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.min("metric_date").alias("first_seen"),
-        F.max("metric_date").alias("last_seen"),
+    return _start_updates(
+        stream, lambda rows: metrics.email_history(rows, cols), history_table(out), checkpoint, available_now
     )
-    return _start_updates(grouped, history_table(out), checkpoint, available_now)
 
 
 def read_email_history(spark: SparkSession, out: str) -> DataFrame:
-    return latest_values(spark, history_table(out))
+    return current_values(spark, history_table(out))
 
 
 _DIMENSION_KEYS = ("email", "agency", "Destination", "condactivacion", "Localizador", "metric_date")
@@ -337,12 +248,14 @@ def start_occurrences_by_dimension(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep rows per lower-cased address, four dimensions and day current."""
-    grouped = metrics.occurrences_by_dimension(stream, cols)
-    return _start_updates(grouped, occurrences_table(out), checkpoint, available_now)
+    return _start_updates(
+        stream, lambda rows: metrics.occurrences_by_dimension(rows, cols), occurrences_table(out), checkpoint,
+        available_now,
+    )
 
 
 def read_occurrences_by_dimension(spark: SparkSession, out: str) -> DataFrame:
-    return latest_values(spark, occurrences_table(out))
+    return current_values(spark, occurrences_table(out))
 
 
 def start_detail_export(

@@ -17,6 +17,8 @@ CASES = {
     "domains_daily": metrics_sql.DOMAINS_DAILY,
     "email_history": metrics_sql.EMAIL_HISTORY,
     "occurrences_by_dimension": metrics_sql.OCCURRENCES_BY_DIMENSION,
+    "email_history_by_agency": metrics_sql.EMAIL_HISTORY_BY_AGENCY,
+    "invalid_email_reasons": metrics_sql.INVALID_EMAIL_REASONS,
     "monthly_metrics": metrics_sql.MONTHLY_METRICS,
     "kpis_by_agency": metrics_sql.KPIS_BY_AGENCY,
     "import_metrics_daily": metrics_sql.IMPORT_METRICS_DAILY,

@@ -157,15 +157,15 @@ def test_history_merge(df):
     assert len(merged) == 4
 
 
-def test_deep_pages_rank_like_the_top_k(spark, data_root, monkeypatch):
+def test_pages_match_the_whole_ranking(spark, data_root):
     from mailpulse.sources.tables import read_table
 
     history = read_table(spark, f"{data_root}/sf0.01", "stored_history")
-    top_k = {p: [tuple(r) for r in reports.email_history_ranked(history, page=p).orderBy("rank").collect()]
-             for p in (0, 3, 40)}
-    monkeypatch.setattr(reports, "TOP_K_PAGE_LIMIT", 0)
-    for p, rows in top_k.items():
-        got = [tuple(r) for r in reports.email_history_ranked(history, page=p).orderBy("rank").collect()]
-        assert got == rows
-    ranked = reports.rank_by(history.select("email", "occurrences"), [F.desc("occurrences"), F.asc("email")], 7)
-    assert sorted(r.rank for r in ranked.select("rank").collect()) == list(range(1, history.count() + 1))
+    ranked = reports.rank_by(
+        history.select("email", "occurrences", "first_seen", "last_seen"),
+        [F.desc("occurrences"), F.asc("email")], 7,
+    ).orderBy("rank").collect()
+    assert [r.rank for r in ranked] == list(range(1, history.count() + 1))
+    for page in (0, 3, 40):
+        got = reports.email_history_ranked(history, page=page).orderBy("rank").collect()
+        assert [tuple(r) for r in got] == [tuple(r) for r in ranked[page * 10 : page * 10 + 10]]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailpulse.functions import clean_email, counter_value, is_valid_email, parse_text_day
+from mailpulse.operators import metrics
 
 VALID = ["a@b.co", "a..b@example.com", ".a@-x..com", "info@example.com", "o'neil+x@mail.example.org",
          "UPPER@EXAMPLE.COM"]
@@ -62,3 +63,20 @@ def test_text_day(spark, text, day):
 def test_counter(spark, text, value):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(counter_value(F.col("t"))).first()[0] == value
+
+
+def test_text_days_need_a_real_clock_and_ignore_any_surrounding_space(spark):
+    texts = ["\t2025-03-01\u00a0", "2025-03-01 23:59:59", "2025-03-01 25:99:99", "2025-03-01T12:60:00Z"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.d is not None for r in df.select("i", parse_text_day(F.col("t")).alias("d")).orderBy("i").collect()]
+    assert got == [True, True, False, False]
+
+
+def test_dimension_counts_lower_a_final_sigma_like_any_other(spark):
+    row = ("ΝΙΚΟΣ@x.gr", "a", "d", "c", "l", dt.datetime(2025, 1, 1), "1", "0")
+    df = spark.createDataFrame(
+        [row],
+        "Email string, agency string, Destination string, condactivacion string, Localizador string, "
+        "Fecha_de_creacion timestamp_ntz, opens string, clicks string",
+    )
+    assert metrics.occurrences_by_dimension(df).first().email == "νικοσ@x.gr"

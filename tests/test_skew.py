@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailpulse import catalog
-from mailpulse.operators import metrics_sql, prepare_sql, reports_sql
+from mailpulse.operators import metrics_sql, prepare, prepare_sql, reports_sql
 from mailpulse.plans import plans_sql
 from mailpulse.sources.tables import read_table
 from tests.frames import assert_same, duck
@@ -48,3 +48,26 @@ def test_hot_address_is_a_third(spark, skewed):
     src = read_table(spark, skewed, "contact_rows")
     share = src.where(F.col("Email") == HOT).count() / src.count()
     assert 0.3 < share < 0.37
+
+
+def test_the_hot_address_is_split_over_tasks(spark, skewed):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # A random text keeps the hot rows from compressing away.
+        # Adaptive execution splits a key between the outputs of earlier tasks, so there must be several.
+        rows = read_table(spark, skewed, "contact_rows").repartition(8).withColumn("note", F.randstr(F.lit(60), F.lit(1)))
+        flagged = prepare.flag_duplicates(rows)
+        flagged.collect()
+        assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

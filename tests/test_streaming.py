@@ -84,7 +84,6 @@ def test_daily_stream_with_compacted_state(spark, src, tmp_path):
     _land(src, landing, 1, 2)
     jobs.run_to_end(jobs.start_metrics_daily(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
     assert jobs.compact(spark, jobs.day_key_table(out)) is not None
-    assert jobs.compact(spark, jobs.daily_table(out)) is not None
     _land(src, landing, 3, SLICES)
     jobs.run_to_end(jobs.start_metrics_daily(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
     assert _sorted(jobs.read_metrics_daily(spark, out)) == _sorted(metrics.metrics_daily(src))
@@ -95,10 +94,10 @@ def test_sinks_compact_themselves(spark, src, tmp_path, monkeypatch):
     landing = str(tmp_path / "landing")
     _land(src, landing, 1, SLICES)
     for start, read, table, batch in [
-        (jobs.start_metrics_daily, jobs.read_metrics_daily, jobs.daily_table, metrics.metrics_daily),
+        (jobs.start_metrics_daily, jobs.read_metrics_daily, jobs.day_key_table, metrics.metrics_daily),
         (jobs.start_email_history, jobs.read_email_history, jobs.history_table, metrics.email_history),
     ]:
         out, ckpt = str(tmp_path / f"out-{start.__name__}"), str(tmp_path / f"ckpt-{start.__name__}")
-        jobs.run_to_end(start(jobs.contact_stream(spark, f"{landing}/*", src.schema), out, ckpt))
+        jobs.run_to_end(start(jobs.contact_stream(spark, f"{landing}/*", src.schema, 1), out, ckpt))
         assert jobs._committed_snapshot(spark, table(out)) is not None
         assert _sorted(read(spark, out)) == _sorted(batch(src))
