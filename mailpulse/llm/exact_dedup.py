@@ -17,8 +17,12 @@ from mailpulse.llm.frames import by_key, kept_copy
 from mailpulse.sources.workspace import scratch_path
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without the megabytes that every partition of it would reserve ahead.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -53,13 +57,15 @@ def update_groups(spark: SparkSession, source: str, folder: str) -> DataFrame:
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/groups/batch={number}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         stream = groups.writeStream.outputMode("update").foreachBatch(save).trigger(availableNow=True)
         stream.option("checkpointLocation", f"{folder}/state").start().awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     # Every batch holds the new totals of the groups it touched; the largest is the latest.
     saved = spark.read.schema(
         "text_sha256 string, keep struct<doc_id: long, place: struct<file: string, row: long>>, group_size long"
