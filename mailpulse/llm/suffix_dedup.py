@@ -128,33 +128,39 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     padded = np.concatenate([data, np.zeros(SYMBOL, dtype=np.uint8)])
     symbols = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
     _, rank = np.unique(symbols[:-1], return_inverse=True)
-    limit = np.int64(len(data) + 2)
+    # A suffix sorts by its first symbol's rank, then by where the rest of it stands.
+    first_key = rank.astype(np.int64) << np.int64(32)
     # One text for each alignment; ``at`` is where its latest suffix starts, ``place`` where that stands in the order.
     begin = np.repeat(bounds[:-1], SYMBOL)
     at = np.repeat(bounds[1:], SYMBOL) - np.tile(np.arange(SYMBOL), len(bounds) - 1)
-    place = np.full(len(at), -1, dtype=np.int64)
-    suffixes = np.zeros(0, dtype=np.int64)
-    rest = np.zeros(0, dtype=np.int64)
+    place = np.zeros(len(at), dtype=np.int64)
+    suffixes, keys = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+    # Place 0 stands for the empty rest; the suffix at index i of the order has place i + 1.
+    moved = np.zeros(1, dtype=np.int64)
     for column in range(1, len(data) + 1):
         at = at - SYMBOL
         live = at >= begin
-        if not live.any():
+        if not live.all():
+            at, begin, place = at[live], begin[live], place[live]
+        if len(at) == 0:
             break
-        at, begin, place = at[live], begin[live], place[live]
-        key = rank[at] * limit + place + 1
-        order = np.argsort(key, kind="stable")
-        spots = np.searchsorted(rank[suffixes] * limit + rest + 1, key[order], side="right")
-        # Where everything stands after the insertion.
-        moved = np.arange(len(suffixes)) + np.cumsum(np.bincount(spots, minlength=len(suffixes) + 1))[: len(suffixes)]
+        added = first_key[at] + place
+        order = np.argsort(added)
+        added = added[order]
+        spots = np.searchsorted(keys, added, side="right")
         inserted = spots + np.arange(len(spots))
-        merged, merged_rest = np.empty(len(moved) + len(spots), np.int64), np.empty(len(moved) + len(spots), np.int64)
-        merged[moved], merged[inserted] = suffixes, at[order]
-        merged_rest[moved], merged_rest[inserted] = rest, place[order]
-        known = merged_rest >= 0
-        merged_rest[known] = moved[merged_rest[known]]
-        suffixes, rest = merged, merged_rest
+        old = np.ones(len(keys) + len(spots), dtype=bool)
+        old[inserted] = False
+        moved = np.concatenate([moved[:1], np.flatnonzero(old) + 1])
+        merged, merged_keys = np.empty(len(old), dtype=np.int32), np.empty(len(old), dtype=np.int64)
+        merged[old], merged[inserted] = suffixes, at[order]
+        merged_keys[old], merged_keys[inserted] = keys, added
+        # Every rest has moved with the order.
+        rest = merged_keys & 0xFFFFFFFF
+        merged_keys += moved[rest] - rest
+        suffixes, keys = merged, merged_keys
         place = np.empty(len(order), dtype=np.int64)
-        place[order] = inserted
+        place[order] = inserted + 1
         if column >= SYMBOLS:
             for one, two in ((inserted - 1, inserted), (inserted, inserted + 1)):
                 inside = (one >= 0) & (two < len(suffixes))
@@ -167,9 +173,11 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _common(rank: np.ndarray, left: np.ndarray, right: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Whether two suffixes have 25 symbols in common, all inside their own texts."""
-    room = bounds[np.searchsorted(bounds, np.stack([left, right]), side="right")] - np.stack([left, right])
-    active = np.flatnonzero((room >= LENGTH).all(axis=0))
-    for k in range(0, LENGTH, SYMBOL):
+    active = np.flatnonzero(rank[left] == rank[right])
+    both = np.stack([left[active], right[active]])
+    room = bounds[np.searchsorted(bounds, both, side="right")] - both
+    active = active[(room >= LENGTH).all(axis=0)]
+    for k in range(SYMBOL, LENGTH, SYMBOL):
         active = active[rank[left[active] + k] == rank[right[active] + k]]
     equal = np.zeros(len(left), dtype=bool)
     equal[active] = True
