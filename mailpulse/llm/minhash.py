@@ -131,11 +131,11 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(_similar(shared, F.size("one"), F.size("two"), percent)).select("src", "dst")
 
 
-def _remaining_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(placed: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a bucket, lie in different components and may yet be similar.
 
-    ``placed`` holds (band, nth, bands, doc_id, dst, label) for every class of
-    a shared bucket. Shingles that no other open document has can't be shared,
+    ``placed`` holds (band, nth, doc_id, dst, label) for every class of a
+    shared bucket. Shingles that no other open document has can't be shared,
     which bounds the similarity of a pair from above; pairs below the
     threshold by that bound are never made. A pair that shares several
     buckets is made in the first of them.
@@ -145,7 +145,8 @@ def _remaining_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFr
     hashes = sets.join(rows.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("hashes").alias("hash"))
     alone = hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
     own = kept_copy(alone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")), "own-shingles")
-    rows = by_key(rows, own, "doc_id").withColumn("shareable", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+    rows = by_key(rows, own, "doc_id").join(classes.select("doc_id", "n_shingles", "bands"), "doc_id")
+    rows = rows.withColumn("shareable", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
     # No partner can share more than this many shingles, nor be smaller than what they share.
     rows = kept_copy(rows.where(100 * F.col("shareable") >= percent * F.col("n_shingles")), "shareable")
     one, two = rows.alias("one"), rows.alias("two")
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         ),
         "classes",
     )
-    exploded = classes.select("doc_id", "n_shingles", "bands", F.posexplode("bands").alias("nth", "band"))
+    exploded = classes.select("doc_id", F.posexplode("bands").alias("nth", "band"))
     buckets = exploded.groupBy("band").agg(F.min("doc_id").alias("dst"), F.count(F.lit(1)).alias("n"))
     shared = kept_copy(buckets.where("n > 1").drop("n"), "buckets")
     members = kept_copy(exploded.join(shared, "band"), "members")
@@ -211,7 +212,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     # Classes of one bucket that the representative has not brought together.
     label = F.coalesce("label", "doc_id").alias("label")
     placed = by_key(members, labels.withColumnRenamed("node", "doc_id"), "doc_id").select(*members.columns, label)
-    rest = _remaining_pairs(kept_copy(placed, "placed"), sets, percent)
+    rest = _remaining_pairs(kept_copy(placed, "placed"), classes, sets, percent)
     more = kept_copy(_links(rest, sets, percent), "more-links")
     if not more.isEmpty():
         labels = kept_copy(connected_components(links.unionByName(more)), "all-labels")
