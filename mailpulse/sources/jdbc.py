@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from mailpulse.operators.prepare import day_range_predicate
 from mailpulse.sources.schema import DAILY_MEASURES, DEFAULT_COLUMNS, ContactColumns, require_contact_columns
 
+# Columns whose stored value an upsert only widens: the new value must compare so to replace it.
+_WIDENED = {"first_seen": "<", "last_seen": ">"}
+
 
 def scan_contacts(
     spark: SparkSession,
@@ -40,14 +43,17 @@ def scan_contacts(
 
     Rows are kept whose creation day lies in [start, end] (NULL = open);
     with any bound, undated rows are out. ``stride_bounds`` sets the
-    partition strides of the creation column (defaults to the day bounds,
-    or to the table's whole span when they are open).
+    partition strides of the creation column and defaults to the day bounds.
+    With an open bound, give it: without strides one connection reads the
+    table. The table's own span would not do, as one placeholder date far
+    in the past would leave nearly all rows in the last stride.
     """
     reader = (
         spark.read.format("jdbc")
         .option("url", url)
         .option("dbtable", table)
         .option("fetchsize", fetch_size)
+        .option("preferTimestampNTZ", True)
     )
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
@@ -67,18 +73,28 @@ def scan_contacts(
     return out if pred is None else out.where(pred)
 
 
+def _new_value(column: str, stored: str, given: str) -> str:
+    """What an upsert stores in ``column``; a missing date on one side never replaces the other's."""
+    if column not in _WIDENED:
+        return given
+    replaces = f"{stored} IS NULL OR {given} {_WIDENED[column]} {stored}"
+    return f"CASE WHEN {replaces} THEN {given} ELSE {stored} END"
+
+
 def upsert_statement(
     target: str, staging: str, keys: list[str], columns: list[str], dialect: str = "merge"
 ) -> str:
     """One set-based statement that upserts ``staging`` into ``target``.
 
     ``merge`` is standard SQL MERGE; ``mysql`` uses INSERT ... ON DUPLICATE
-    KEY UPDATE, which needs a primary key on ``keys`` in the target.
+    KEY UPDATE, which needs a primary key on ``keys`` in the target. The
+    new values replace the stored ones, except that first_seen keeps the
+    earlier and last_seen the later of both.
     """
     values = [c for c in columns if c not in keys]
     col_list = ", ".join(columns)
     if dialect == "mysql":
-        updates = ", ".join(f"{c} = VALUES({c})" for c in values)
+        updates = ", ".join(f"{c} = {_new_value(c, f'{target}.{c}', f'VALUES({c})')}" for c in values)
         return (
             f"INSERT INTO {target} ({col_list}) SELECT {col_list} FROM {staging} "
             f"ON DUPLICATE KEY UPDATE {updates}"
@@ -86,7 +102,7 @@ def upsert_statement(
     if dialect != "merge":
         raise ValueError(f"unknown dialect {dialect!r}")
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in values)
+    updates = ", ".join(f"{c} = {_new_value(c, f't.{c}', f's.{c}')}" for c in values)
     inserted = ", ".join(f"s.{c}" for c in columns)
     return (
         f"MERGE INTO {target} t USING {staging} s ON {on} "

@@ -23,6 +23,21 @@ def test_mysql_statement():
     )
 
 
+def test_history_dates_only_widen():
+    columns = ["email", "occurrences", "first_seen", "last_seen"]
+    assert (
+        "UPDATE SET occurrences = s.occurrences, "
+        "first_seen = CASE WHEN t.first_seen IS NULL OR s.first_seen < t.first_seen "
+        "THEN s.first_seen ELSE t.first_seen END, "
+        "last_seen = CASE WHEN t.last_seen IS NULL OR s.last_seen > t.last_seen "
+        "THEN s.last_seen ELSE t.last_seen END WHEN NOT MATCHED"
+    ) in upsert_statement("history", "stage", ["email"], columns)
+    assert upsert_statement("history", "stage", ["email"], ["email", "last_seen"], "mysql").endswith(
+        "UPDATE last_seen = CASE WHEN history.last_seen IS NULL OR VALUES(last_seen) > history.last_seen "
+        "THEN VALUES(last_seen) ELSE history.last_seen END"
+    )
+
+
 def test_unknown_dialect():
     with pytest.raises(ValueError):
         upsert_statement("a", "b", ["k"], ["k", "v"], "sqlite")
