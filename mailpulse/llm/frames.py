@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from mailpulse.sources.workspace import scratch_path
@@ -19,6 +21,23 @@ def kept_copy(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def dealt_copy(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder in buckets of ``key`` and read the copy.
+
+    The rows cross the network once; joins of the copy on ``key`` then
+    shuffle only their other side. The table's name leaves the catalog at
+    once: its files, not the name, are what the returned frame reads.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer.option("path", scratch_path(spark, name)).saveAsTable(table)
+    copy = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return copy
+
+
 def by_key(rows: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
     """Left join of ``rows`` with a written ``table`` that has one row per key.
 
