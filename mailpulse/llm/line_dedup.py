@@ -12,6 +12,8 @@ hashed neighbours finds all of them without comparing lines pairwise:
 Emitting all neighbours of all lines would multiply the table by the length
 of a line. A first join on the hashes of half lines keeps only those that
 can have a partner: one edit leaves the first or the second half unchanged.
+Which half that is, and whether the partner is as long, tells which of a
+line's neighbours can meet another line's, and only those are emitted.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from mailpulse.llm.text import IS_SPACE, LOWER_ASCII, byte_class, column_bytes,
 # Lines of fewer words always stay; one changed word in ten or more counts as a repeat.
 LEAST_WORDS = 5
 LEAST_WORDS_EDITED = 10
+# Neighbours a line needs, as bits: without a word of its second or first half to meet lines of its length,
+# itself to meet longer lines, and without a word of its second or first half to meet shorter ones.
+CHANGED_LATE, CHANGED_EARLY, WHOLE, DROPPED_LATE, DROPPED_EARLY = 1, 2, 4, 8, 16
+ALL_USES = 32
 _LINE_END = byte_class(b"\n")
 _U64 = np.uint64
 _BASE = _U64(0x9E3779B97F4A7C15)
@@ -97,27 +103,33 @@ def _half_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of the lines whose numbers stand in the column lines."""
+    """Word hashes and uses of the lines in the column lines, there ``ALL_USES`` times the number plus the uses."""
     for batch in slices(batches, "text"):
         words, row, number, first, length = _lines(batch.column("text"))
-        wanted = batch.column("lines")
-        rows = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy())
-        width = int(number.max(initial=0)) + 1
-        use = np.isin(row * width + number, rows * width + wanted.flatten().to_numpy())
+        rows = np.repeat(np.arange(batch.num_rows), batch.column("lines").value_lengths().to_numpy())
+        wanted, bits = np.divmod(batch.column("lines").flatten().to_numpy(), ALL_USES)
+        width = int(max(number.max(initial=0), wanted.max(initial=0))) + 1
+        places, wanted = row * width + number, rows * width + wanted
+        # Rows that repeat a doc_id with another text may lack the line.
+        found = np.isin(wanted, places)
+        uses = np.zeros(len(places), dtype=np.int32)
+        np.bitwise_or.at(uses, np.searchsorted(places, wanted[found]), bits[found].astype(np.int32))
+        use = uses > 0
         bounds = np.concatenate([[0], np.cumsum(length[use])]).astype(np.int32)
         chosen = words[np.repeat(use, length)]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").take(pa.array(row[use])),
                 pa.array(number[use]),
+                pa.array(uses[use]),
                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(chosen.view(np.int64))),
             ],
-            names=["doc_id", "line", "words"],
+            names=["doc_id", "line", "uses", "words"],
         )
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line's neighbours: hash, place of the deleted word (-1: any), and whether the line is longer."""
+    """The neighbours every line needs: hash, place of the deleted word (-1: any), and whether the line is longer."""
     for whole_batch in batches:
         for a in range(0, whole_batch.num_rows, 1000):
             batch = whole_batch.slice(a, 1000)
@@ -134,14 +146,19 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             without = mix(without + (length[owner] - 1).astype(np.uint64))
             # Equal neighbouring words leave the same line, so only the first of them counts.
             new = (at == 0) | (parts.words[cut] != parts.words[np.maximum(cut - 1, 0)])
+            uses = batch.column("uses").to_numpy()
+            late = at >= length[owner] // 2
+            changed = uses[owner] & np.where(late, CHANGED_LATE, CHANGED_EARLY) > 0
+            late = at >= (length[owner] - 1) // 2
+            dropped = new & (uses[owner] & np.where(late, DROPPED_LATE, DROPPED_EARLY) > 0)
+            itself = np.flatnonzero(uses & WHOLE)
             own = mix(parts.hash(first, end) + length.astype(np.uint64))
-            who = np.concatenate([owner, owner[new], np.arange(len(length))])
-            place = np.concatenate([at, np.full(len(who) - len(at), -1)])
-            longer = np.zeros(len(who), dtype=bool)
-            longer[len(at) : len(at) + int(new.sum())] = True
+            who = np.concatenate([owner[changed], owner[dropped], itself])
+            place = np.concatenate([at[changed], np.full(len(who) - int(changed.sum()), -1)])
+            longer = np.repeat([False, True, False], [int(changed.sum()), int(dropped.sum()), len(itself)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([without, without[new], own]).view(np.int64)),
+                    pa.array(np.concatenate([without[changed], without[dropped], own[itself]]).view(np.int64)),
                     pa.array(place.astype(np.int32)),
                     pa.array(longer),
                     batch.column("doc_id").take(pa.array(who)),
@@ -196,13 +213,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     equal = by_key(lines.select("whole", "doc_id", "line"), kept_copy(copies, "copied-lines"), "whole")
     equal = equal.where(order > F.col("first")).select("doc_id", "line")
 
-    # Distinct lines that share a half with another one.
-    halves = distinct.select("whole", "first.doc_id", "first.line", F.explode("first.halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b")
-    partnered = halves.join(kept_copy(shared.select("half"), "shared-halves"), "half")
-    lists = kept_copy(partnered.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "partnered-lines")
+    # Distinct lines that share a half with another one, of the same length or one word longer.
+    halves = distinct.select("whole", "first.doc_id", "first.line", F.posexplode("first.halves").alias("part", "half"))
+    part, same, near = F.col("part"), F.col("same"), F.col("near")
+    short = F.when(part < 2, F.col("whole"))
+    shared = halves.groupBy("half").agg(F.min(short).alias("a"), F.max(short).alias("b"), F.max(part > 1).alias("long"))
+    shared = shared.select("half", F.expr("coalesce(a <> b, false)").alias("same"), F.expr("a is not null and long").alias("near"))
+    partnered = halves.join(kept_copy(shared.where(same | near), "shared-halves"), "half")
+    changed = F.when(same & (part == 0), CHANGED_LATE).when(same & (part == 1), CHANGED_EARLY).otherwise(0)
+    moved = F.when(part < 2, WHOLE).when(part == 2, DROPPED_LATE).otherwise(DROPPED_EARLY)
+    uses = changed + F.when(near, moved).otherwise(0)
+    partnered = partnered.select("doc_id", "line", uses.alias("uses")).where("uses > 0")
+    lists = partnered.groupBy("doc_id").agg(F.collect_set(F.col("line") * ALL_USES + F.col("uses")).alias("lines"))
+    lists = kept_copy(lists, "partnered-lines")
     listed = named.join(lists, "doc_id").select("doc_id", "text", "lines")
-    listed = listed.mapInArrow(_listed, "doc_id long, line long, words array<long>")
+    listed = listed.mapInArrow(_listed, "doc_id long, line long, uses int, words array<long>")
     words = kept_copy(listed.dropDuplicates(["doc_id", "line"]), "line-words")
     around = kept_copy(
         words.mapInArrow(_neighbours, "key long, place int, longer boolean, doc_id long, line long"), "neighbours"
@@ -210,11 +235,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     groups = around.groupBy("key", "place").agg(
         _first(F.col("longer")).alias("long"), _first(~F.col("longer")).alias("short"), F.count(F.lit(1)).alias("n")
     )
-    groups = kept_copy(groups.where("n > 1").drop("n"), "equal-neighbours")
     # With a place, both lines lack the same word. Without, a line equals another that lost a word.
+    met = groups.where("if(place >= 0, n > 1, long is not null and short is not null)").drop("n")
+    groups = kept_copy(met, "equal-neighbours")
     earliest = F.when((F.col("place") >= 0) | F.col("longer"), F.col("short")).otherwise(F.col("long"))
     linked = around.join(groups, ["key", "place"]).select("doc_id", "line", earliest.alias("earlier"))
     linked = linked.where(order > F.col("earlier")).groupBy("doc_id", "line").agg(F.min("earlier").alias("earlier"))
+    words = words.drop("uses")
     pairs = linked.join(words, ["doc_id", "line"]).join(
         words.select(order.alias("earlier"), F.col("words").alias("other")), "earlier"
     )

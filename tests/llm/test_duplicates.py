@@ -1,5 +1,6 @@
 """Duplicate removal against brute force over small tables."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -98,3 +99,33 @@ def test_repeated_lines(spark):
 @pytest.mark.parametrize("job", [minhash.near_duplicates, suffix_dedup.remove_repeats, line_dedup.remove_repeated_lines])
 def test_empty_tables(spark, job):
     assert job(nothing(spark)).count() == 0
+
+
+def test_repeated_lines_equal_all_pairs(spark):
+    """Lines with an edit at every place, runs of one word included, against all pairs of earlier lines."""
+    rng = random.Random(4)
+    lines = []
+    for base in (list("abcdefghijkl"), list("aabbbccddeeee"), list("xyxyxyxyxyx"), ["w"] * 12):
+        for _ in range(40):
+            line = list(base)
+            for _ in range(rng.randrange(4)):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randrange(2)] = rng.choice([[], ["n"], [line[at]], [str(rng.randrange(99))]])
+            lines.append(line)
+    rng.shuffle(lines)
+
+    def near(one, two):
+        if one == two:
+            return True
+        short, long = sorted((one, two), key=len)
+        if len(short) < 10 or len(long) - len(short) > 1:
+            return False
+        if len(short) == len(long):
+            return sum(a != b for a, b in zip(one, two)) == 1
+        return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    want = {(i // 8, i % 8) for i, line in enumerate(lines) if any(near(line, other) for other in lines[:i])}
+    texts = ["\n".join(map(" ".join, lines[i : i + 8])) for i in range(0, len(lines), 8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs).collect()} == want
+    assert 20 < len(want) < len(lines) - 20
