@@ -129,3 +129,11 @@ def test_repeated_lines_equal_all_pairs(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs).collect()} == want
     assert 20 < len(want) < len(lines) - 20
+
+
+def test_repeated_lines_without_an_id(spark):
+    line = "one two three four five"
+    rows = [(None, line, "a"), (None, line, "b"), (1, line, "c"), (2, line, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, whole string")
+    got = {(r.doc_id, r.text, r.whole, r.n_lines, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {(None, line, "a", 1, 0), (None, line, "b", 1, 0), (1, line, "c", 1, 0), (2, "", None, 1, 1)}
