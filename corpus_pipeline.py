@@ -31,8 +31,8 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates, that with the smallest doc_id."""
-    copies = minhash.near_duplicates(docs).where("not kept").select("doc_id")
+    """Keep one document of every group of near-duplicates (similarity 0.8 or more), that with the smallest doc_id."""
+    copies = minhash.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
 
 

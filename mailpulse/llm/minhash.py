@@ -7,7 +7,8 @@ similarity. Bands of signature values propose pairs, and every link is
 confirmed on the full shingle sets.
 
 With 32 bands of 6 values a pair at similarity 0.85 misses every band with
-probability 3e-7, and a pair at 0.3 meets in one with probability 0.02.
+probability 3e-7, one at 0.8 with 6e-5, and a pair at 0.3 meets in one with
+probability 0.02.
 
 Groups of copies never become pairs. Documents with equal shingle sets
 collapse into one class first. Within a band bucket each class is compared

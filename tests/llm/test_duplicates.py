@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from mailpulse.llm import exact_dedup, line_dedup, minhash, suffix_dedup
 from tests.llm.rows import lower, nothing, odd_documents, prose, words
 
@@ -52,6 +53,15 @@ def test_near_duplicates_beyond_the_representative(spark):
     assert {r.doc_id: r.component_id for r in got} == label
 
 
+def test_corpus_keeps_one_of_documents_at_similarity_0_8(spark):
+    base = [f"w{i}" for i in range(55)]
+    # One changed word leaves 46 of 56 shingles shared (0.82), two leave 41 of 61 (0.67).
+    one, two = base[:20] + ["x"] + base[21:], base[:10] + ["y"] + base[11:40] + ["z"] + base[41:]
+    rows = [(i, " ".join(text), "en", "s", 0) for i, text in enumerate((base, one, two))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {0, 2}
+
+
 def test_repeated_strings_equal_brute_force(spark):
     docs = odd_documents(spark)
     raw = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
