@@ -280,13 +280,12 @@ def rank_by(df: DataFrame, order: list[Column], partitions: int | None = None) -
 def email_history_ranked(history: DataFrame, page: int = 0, size: int = 10) -> DataFrame:
     """One page of the stored history, by occurrences descending.
 
-    Ties go to the smaller address; ``rank`` counts from 1. Only the page
-    itself is numbered. To number the whole history, use ``rank_by``.
+    Ties go to the smaller address; ``rank`` counts from 1. The history is
+    ranked by ``rank_by``, so no task receives all rows up to a deep page.
     """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
-    order = [F.desc("occurrences"), F.asc("email")]
     first = page * size
     cols = history.select("email", "occurrences", "first_seen", "last_seen")
-    rows = cols.orderBy(*order).offset(first).limit(size)
-    return rows.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + first).cast("long"))
+    ranked = rank_by(cols, [F.desc("occurrences"), F.asc("email")])
+    return ranked.where(F.col("rank").between(first + 1, first + size))

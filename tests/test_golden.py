@@ -169,3 +169,14 @@ def test_pages_match_the_whole_ranking(spark, data_root):
     for page in (0, 3, 40):
         got = reports.email_history_ranked(history, page=page).orderBy("rank").collect()
         assert [tuple(r) for r in got] == [tuple(r) for r in ranked[page * 10 : page * 10 + 10]]
+
+
+def test_a_deep_page_is_not_merged_in_one_task(spark):
+    history = spark.range(5000).select(
+        F.concat("id", F.lit("@example.com")).alias("email"), (F.col("id") % 7).alias("occurrences"),
+        F.lit(D1).alias("first_seen"), F.lit(D2).alias("last_seen"),
+    )
+    page = reports.email_history_ranked(history, page=499)
+    assert sorted(r.rank for r in page.collect()) == list(range(4991, 5001))
+    plan = page._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrdered" not in plan and "Limit" not in plan
