@@ -19,13 +19,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailpulse.operators import approx, forecast, groups, merge, metrics, prepare, propensity, reports
+from mailpulse.operators import addresses, approx, forecast, groups, merge, metrics, prepare, propensity, reports, watch
+from mailpulse.functions.dates import wall_clock
 from mailpulse.operators.reports import ReportFilter
 from mailpulse.plans import rebuild, refresh, report
 from mailpulse.sources import detail, schema, tables
+from mailpulse.sources.day_parts import DayParts
 from mailpulse.sources.store import TableStore, new_version
 from mailpulse.sources.tables import MetricTables, read_table
 from mailpulse.sources.workspace import scratch_path
+from mailpulse.streaming import jobs, replay
 
 # Standard example parameters.
 CHRISTMAS_START, CHRISTMAS_END = dt.date(2024, 12, 20), dt.date(2025, 1, 5)
@@ -414,6 +417,56 @@ def incremental_refresh_compat(spark: SparkSession, folder: str) -> DataFrame:
     return _refresh(spark, folder, compat=True)
 
 
+def _adopted(spark: SparkSession, folder: str, name: str) -> TableStore:
+    store = _new_store(spark, name)
+    refresh.adopt_tables(store, _stored(spark, folder))
+    return store
+
+
+def refresh_stale_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table after refreshing only the days that got rows since their last logged refresh."""
+    store, runs = _adopted(spark, folder, "refresh_stale_days"), read_table(spark, folder, "refresh_runs")
+    return refresh.refresh_stale_days(_contacts(spark, folder), store, runs)
+
+
+def concurrent_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table after two overlapping refreshes that began from the same stored tables."""
+    store, contacts = _adopted(spark, folder, "concurrent_refreshes"), _contacts(spark, folder)
+    spring = refresh.range_refresh(contacts, store, dt.date(2025, 3, 1), dt.date(2025, 6, 30))
+    summer = refresh.range_refresh(contacts, store, dt.date(2025, 6, 1), dt.date(2025, 9, 30))
+    spring.publish()
+    return summer.publish().daily
+
+
+def refresh_email_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-time history after a first run on 1 October 2025 and a later refresh of the third quarter."""
+    store, contacts = _new_store(spark, "refresh_email_history"), _contacts(spark, folder)
+    first_run = contacts.where(F.col("loaded_at") < wall_clock(dt.date(2025, 10, 1)))
+    rebuild.full_rebuild(first_run, store, tables=(rebuild.DAY_KEYS, rebuild.DAILY, rebuild.DOMAINS, rebuild.HISTORY))
+    run = refresh.range_refresh(contacts, store, dt.date(2025, 7, 1), dt.date(2025, 9, 30))
+    return schema.conform(run.publish().table(rebuild.HISTORY), schema.HISTORY_SCHEMA)
+
+
+def refresh_changed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """What a refresh of September to December 2025 did to each published day of the domain counts."""
+    contacts, (start, end) = _contacts(spark, folder), (dt.date(2025, 9, 1), dt.date(2025, 12, 31))
+    parts = DayParts(_new_store(spark, "changed_days"), "domains_daily", schema.DOMAINS_SCHEMA, ["metric_date", "domain"])
+    parts.refresh(metrics.domains_daily(contacts.where(F.col("loaded_at") < wall_clock(dt.date(2025, 11, 1)))))
+    status = parts.refresh(metrics.domains_daily(prepare.filter_date_range(contacts, start, end)), start, end)
+    published = parts.read().groupBy("metric_date").agg(
+        F.count(F.lit(1)).alias("domains"), F.sum("cnt").alias("valid_rows")
+    )
+    return published.join(status, "metric_date").select("metric_date", "status", "domains", "valid_rows")
+
+
+def create_metric_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and row counts of the three metric tables, of which the store held only the history."""
+    store, version = _new_store(spark, "create_metric_tables"), new_version()
+    store.write(version, rebuild.HISTORY, _stored(spark, folder).history)
+    store.replace(version)
+    return rebuild.describe_tables(rebuild.create_metric_tables(store, rebuild.METRIC_TABLES))
+
+
 def refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table after replaying the logged refresh runs."""
     return refresh.refresh_replay(_contacts(spark, folder), read_table(spark, folder, "refresh_runs"))
@@ -434,6 +487,83 @@ def report_batch(spark: SparkSession, folder: str) -> DataFrame:
     return report.report_batch(_contacts(spark, folder), read_table(spark, folder, "report_requests"))
 
 
+# ------------------------------------------------------- addresses and watching
+
+
+def sendable_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """The mailing list: every valid address once, with its latest booking."""
+    return addresses.sendable_contacts(_contacts(spark, folder))
+
+
+def unreachable_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings without any valid address, and the agencies to ask."""
+    return addresses.unreachable_bookings(_contacts(spark, folder))
+
+
+def misspelt_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt domains and the popular one that each most likely means."""
+    return addresses.misspelt_domains(_contacts(spark, folder))
+
+
+def repair_malformed_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable addresses found in malformed address text."""
+    return addresses.repair_malformed_emails(_contacts(spark, folder))
+
+
+def agency_quality_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Every agency's weekly share of valid addresses, tested against its last eight weeks."""
+    return watch.agency_quality_drops(_contacts(spark, folder))
+
+
+def audit_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key of the stored tables that disagrees with the contact table."""
+    return watch.audit_stored_metrics(_contacts(spark, folder), _stored(spark, folder))
+
+
+# ----------------------------------------------------------------- streams
+
+
+def _streamed(spark: SparkSession, folder: str, start, after_slice=None) -> str:
+    out = scratch_path(spark, "stream")
+    replay.replay(_contacts(spark, folder), start, out, scratch_path(spark, "stream-progress"), after_slice=after_slice)
+    return out
+
+
+def stream_metrics_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily metrics kept by a stream of the contact rows in load order."""
+    return jobs.read_metrics_daily(spark, _streamed(spark, folder, jobs.start_metrics_daily))
+
+
+def stream_domains_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily domain counts kept by a stream of the contact rows in load order."""
+    return jobs.read_domains_daily(spark, _streamed(spark, folder, jobs.start_domains_daily))
+
+
+def stream_domains_daily_compacted(spark: SparkSession, folder: str) -> DataFrame:
+    """The same counts, folded into a snapshot after every slice while the stream goes on."""
+
+    def fold(out: str) -> None:
+        jobs.compact(spark, jobs.domains_table(out))
+
+    return jobs.read_snapshot(spark, jobs.domains_table(_streamed(spark, folder, jobs.start_domains_daily, fold)))
+
+
+def stream_email_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-address history kept by a stream of the contact rows in load order."""
+    return jobs.read_email_history(spark, _streamed(spark, folder, jobs.start_email_history))
+
+
+def stream_occurrences_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-address dimension counts kept by a stream of the contact rows in load order."""
+    out = _streamed(spark, folder, jobs.start_occurrences_by_dimension)
+    return jobs.read_occurrences_by_dimension(spark, out)
+
+
+def stream_detail_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail dataset appended to by a stream of the contact rows in load order."""
+    return jobs.read_detail_export(spark, _streamed(spark, folder, jobs.start_detail_export))
+
+
 # ------------------------------------------------------------ approximate
 
 

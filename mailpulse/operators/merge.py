@@ -25,8 +25,13 @@ from mailpulse.sources.schema import DAILY_MEASURES, DAILY_SCHEMA, DOMAINS_SCHEM
 
 def _upsert(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     columns = new.columns
-    kept = stored.join(new.select(keys), keys, "left_anti")
-    return kept.select(columns).unionByName(new.select(columns))
+    a, b = (
+        df.select(*keys, F.struct(*(c for c in columns if c not in keys)).alias(side))
+        for side, df in (("_stored", stored), ("_new", new))
+    )
+    return a.join(b, keys, "full").select(*keys, F.coalesce("_new", "_stored").alias("_row")).select(
+        *(F.col(c) if c in keys else F.col(f"_row.{c}") for c in columns)
+    )
 
 
 def upsert_daily(stored: DataFrame, new: DataFrame) -> DataFrame:

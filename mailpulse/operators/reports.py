@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from mailpulse.operators.prepare import (
@@ -277,15 +278,48 @@ def rank_by(df: DataFrame, order: list[Column], partitions: int | None = None) -
     return ranked.drop("_part", "_offset")
 
 
+# Rows that one task may sort to cut out a page.
+_SORTED_AT_ONCE = 10_000
+
+
+def _before_page(buckets: DataFrame, first: int, size: int) -> Row:
+    """The buckets that hold the ranks first + 1 to first + size: their range, rows, and the rows before them.
+
+    ``buckets`` has one row per bucket, so the running total is over a small table.
+    """
+    order = Window.orderBy("bucket")
+    placed = buckets.withColumn("until", F.sum("n").over(order)).withColumn("before", F.col("until") - F.col("n"))
+    return placed.where((F.col("until") > first) & (F.col("before") < first + size)).agg(
+        F.min("bucket").alias("low"), F.max("bucket").alias("high"), F.min("before").alias("before"), F.sum("n").alias("n")
+    ).first()
+
+
 def email_history_ranked(history: DataFrame, page: int = 0, size: int = 10) -> DataFrame:
     """One page of the stored history, by occurrences descending.
 
-    Ties go to the smaller address; ``rank`` counts from 1. The history is
-    ranked by ``rank_by``, so no task receives all rows up to a deep page.
+    Ties go to the smaller address; ``rank`` counts from 1. Counting the
+    addresses per number of occurrences tells where the page lies. While too
+    many addresses share that place, they are counted by ever longer
+    beginnings. So any page takes a few counts and a sort of its surroundings,
+    never a sort of the history.
     """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
     first = page * size
-    cols = history.select("email", "occurrences", "first_seen", "last_seen")
-    ranked = rank_by(cols, [F.desc("occurrences"), F.asc("email")])
-    return ranked.where(F.col("rank").between(first + 1, first + size))
+    rows = history.select("email", "occurrences", "first_seen", "last_seen")
+    near, before = rows, 0
+    for length in count(0, 2):
+        bucket = F.struct((-F.col("occurrences")).alias("occurrences"), F.substring("email", 1, length).alias("start"))
+        found = _before_page(near.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")), first - before, size)
+        if found.n is None:
+            return rows.limit(0).withColumn("rank", F.lit(0).cast("long"))
+        low, high = (F.struct(F.lit(b.occurrences).alias("occurrences"), F.lit(b.start).alias("start")) for b in (found.low, found.high))
+        # The plain bounds on occurrences reach the scan.
+        near = near.where(F.col("occurrences").between(-found.high.occurrences, -found.low.occurrences))
+        near = near.where((bucket >= low) & (bucket <= high))
+        before += found.before
+        whole = found.low == found.high and len(found.low.start or "") < length  # equal addresses only
+        if found.n <= max(_SORTED_AT_ONCE, size) or whole:
+            break
+    rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), F.asc("email"))) + before
+    return near.withColumn("rank", rank.cast("long")).where(F.col("rank").between(first + 1, first + size))

@@ -132,3 +132,61 @@ UNION ALL SELECT 'top_domain', domain, cnt, NULL, NULL FROM (
 UNION ALL SELECT 'history', email, occurrences, first_seen, last_seen FROM (
   SELECT * FROM stored_history ORDER BY occurrences DESC, email LIMIT 10)
 """
+
+STALE_DAYS_REFRESHED = classified() + f"""
+, pending AS (
+  SELECT day, count(*) AS pending_rows FROM c
+  WHERE day IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM refresh_runs r WHERE r.finished_at IS NOT NULL AND r.started_at >= c.loaded_at
+      AND (r.mode = 'full_rebuild' OR (r.mode = 'range' AND c.day >= coalesce(r.range_start, c.day)
+                                                        AND c.day <= coalesce(r.range_end, c.day))))
+  GROUP BY day)
+, c2 AS (SELECT * FROM c WHERE day IN (SELECT day FROM pending))
+, new AS ({DAILY_SELECT.replace("FROM c ", "FROM c2 ")})
+SELECT new.*, pending_rows FROM new JOIN pending ON day = metric_date
+UNION ALL
+SELECT {_MEASURES}, 0 FROM stored_daily WHERE metric_date NOT IN (SELECT day FROM pending)
+"""
+
+REFRESHED_DAILY_MARCH_TO_SEPTEMBER_2025 = classified() + f"""
+, c2 AS (SELECT * FROM c WHERE day BETWEEN DATE '2025-03-01' AND DATE '2025-09-30')
+, new AS ({DAILY_SELECT.replace("FROM c ", "FROM c2 ")})
+SELECT * FROM new
+UNION ALL
+SELECT {_MEASURES} FROM stored_daily WHERE metric_date NOT BETWEEN DATE '2025-03-01' AND DATE '2025-09-30'
+"""
+
+HISTORY_AFTER_Q3_REFRESH = classified() + """
+SELECT key AS email, count(*) AS occurrences, min(day) AS first_seen, max(day) AS last_seen
+FROM c WHERE valid AND day IS NOT NULL
+  AND (day BETWEEN DATE '2025-07-01' AND DATE '2025-09-30' OR loaded_at < TIMESTAMP '2025-10-01 00:00:00')
+GROUP BY key
+"""
+
+CHANGED_DOMAIN_DAYS = classified() + """
+, v AS (SELECT day, domain, loaded_at, day BETWEEN DATE '2025-09-01' AND DATE '2025-12-31' AS inside
+        FROM c WHERE valid AND day IS NOT NULL)
+, before AS (SELECT day, domain, count(*) AS cnt FROM v WHERE loaded_at < TIMESTAMP '2025-11-01 00:00:00' GROUP BY ALL)
+, after AS (SELECT day, domain, count(*) AS cnt FROM v WHERE inside OR loaded_at < TIMESTAMP '2025-11-01 00:00:00' GROUP BY ALL)
+, changed AS (SELECT DISTINCT day FROM after FULL JOIN before USING (day, domain) WHERE after.cnt IS DISTINCT FROM before.cnt)
+SELECT day AS metric_date,
+       CASE WHEN day NOT IN (SELECT day FROM before) THEN 'added' WHEN day IN (SELECT day FROM changed) THEN 'rewritten'
+            ELSE 'kept' END AS status,
+       count(*) AS domains, sum(cnt) AS valid_rows
+FROM after GROUP BY day
+"""
+
+METRIC_TABLE_COLUMNS = """
+WITH described (table_name, columns) AS (VALUES
+  ('metrics_daily', 'metric_date date key,total_rows bigint,with_email bigint,valid_emails bigint,invalid_emails bigint,'
+   'duplicates_extra_rows bigint,unique_valid_emails bigint,sendable_emails bigint,total_opens bigint,total_clicks bigint,'
+   'created_at timestamp,updated_at timestamp'),
+  ('metrics_top_domains_daily', 'metric_date date key,domain string key,cnt bigint'),
+  ('metrics_repeated_emails', 'email string key,occurrences bigint,first_seen date,last_seen date,updated_at timestamp'))
+, listed AS (SELECT table_name, unnest(string_split(columns, ',')) AS col, generate_subscripts(string_split(columns, ','), 1) AS position
+             FROM described)
+SELECT table_name, split_part(col, ' ', 1) AS column_name, position::INT AS position, split_part(col, ' ', 2) AS data_type,
+       split_part(col, ' ', 3) = 'key' AS in_key,
+       CASE table_name WHEN 'metrics_repeated_emails' THEN (SELECT count(*) FROM stored_history) ELSE 0 END AS table_rows
+FROM listed
+"""

@@ -29,6 +29,8 @@ from mailpulse.operators import metrics
 from mailpulse.operators.prepare import classify
 from mailpulse.sources.detail import DETAIL_SCHEMA, detail_rows
 from mailpulse.sources.schema import (
+    AUDIT_COLUMNS,
+    DAILY_MEASURES,
     DAILY_SCHEMA,
     DEFAULT_COLUMNS,
     DOMAINS_SCHEMA,
@@ -38,7 +40,7 @@ from mailpulse.sources.schema import (
     require_contact_columns,
 )
 from mailpulse.sources.store import TableStore, new_version
-from mailpulse.sources.tables import DAILY_STORED_SCHEMA
+from mailpulse.sources.tables import DAILY_STORED_SCHEMA, HISTORY_STORED_SCHEMA
 from mailpulse.sources.workspace import cut_lineage
 
 DAILY = "metrics_daily"
@@ -47,6 +49,7 @@ HISTORY = "metrics_repeated_emails"
 OCCURRENCES = "metrics_repeated_emails_daily"
 DETAIL = "data_full"
 DAY_KEYS = "day_keys"
+CARRIED = "carried_history"
 
 DAY_KEYS_SCHEMA = StructType(
     [
@@ -78,6 +81,7 @@ SCHEMAS = {
     OCCURRENCES: OCCURRENCES_SCHEMA,
     DETAIL: DETAIL_SCHEMA,
     DAY_KEYS: DAY_KEYS_SCHEMA,
+    CARRIED: HISTORY_SCHEMA,
 }
 
 PARTITIONS = {DETAIL: ["year", "month"]}
@@ -171,7 +175,7 @@ def full_rebuild(
     # source and already cut to dated rows) instead of scanning the source again.
     write(DETAIL, lambda: detail_rows(df, cols))
     write(OCCURRENCES, lambda: metrics.occurrences_from_detail(detail_table(store, version, cols, df)))
-    store.commit(version)
+    store.replace(version)
     return Published(store, version)
 
 
@@ -183,21 +187,52 @@ def detail_table(store: TableStore, version: str, cols: ContactColumns, df: Data
     return detail_rows(df, cols)
 
 
-def create_metric_tables(store: TableStore) -> Published:
-    """Publish empty tables with their fixed schemas if the store has none yet.
+METRIC_TABLE_KEYS = {DAILY: ("metric_date",), DOMAINS: ("metric_date", "domain"), HISTORY: ("email",)}
 
-    Returns the current version, which is the new empty one only when the
-    store was empty.
+# The three metric tables as they are first created: all daily measures are whole numbers.
+METRIC_TABLES = {
+    DAILY: StructType([StructField("metric_date", DateType()), *(StructField(m, LongType()) for m in DAILY_MEASURES), *AUDIT_COLUMNS]),
+    DOMAINS: DOMAINS_SCHEMA,
+    HISTORY: HISTORY_STORED_SCHEMA,
+}
+
+
+def create_metric_tables(store: TableStore, tables: dict[str, StructType] | None = None) -> Published:
+    """Add those of ``tables`` (all published ones by default) that the store lacks, empty and with the given schemas.
+
+    Every table already there, of these or others, stays as it is, without a
+    copy. Changes nothing if none is missing.
     """
-    current = store.current_version()
-    if current is not None:
-        return Published(store, current)
-    spark = store.spark
-    version = new_version()
-    for name in ALL_TABLES:
-        store.write(version, name, spark.createDataFrame([], SCHEMAS[name]), PARTITIONS.get(name))
-    store.commit(version)
-    return Published(store, version)
+    tables = tables or {name: SCHEMAS[name] for name in ALL_TABLES}
+    while True:
+        current = store.current_version()
+        there = [name for name in SCHEMAS if store.has_table(name, current)]
+        missing = [name for name in tables if name not in there]
+        if not missing:
+            return Published(store, current)
+        version = new_version()
+        for name in there:
+            store.link(version, name, current)
+        for name in missing:
+            store.write(version, name, store.spark.createDataFrame([], tables[name]), PARTITIONS.get(name))
+        if store.commit(version, current):
+            return Published(store, version)
+
+
+def describe_tables(published: Published, keys: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Columns of published tables: table_name, column_name, position, data_type, in_key and table_rows."""
+    keys = keys or METRIC_TABLE_KEYS
+    rows = [
+        (name, field.name, i, field.dataType.simpleString().removesuffix("_ntz"), field.name in key)
+        for name, key in keys.items()
+        for i, field in enumerate(published.store.read(name, version=published.version).schema, 1)
+    ]
+    columns = published.store.spark.createDataFrame(
+        rows, "table_name string, column_name string, position int, data_type string, in_key boolean"
+    )
+    # One row per table.
+    counts = F.broadcast(table_row_counts(published, list(keys)).withColumnRenamed("rows", "table_rows"))
+    return columns.join(counts, "table_name")
 
 
 def table_row_counts(published: Published, names: list[str]) -> DataFrame:

@@ -1,12 +1,19 @@
 """Range refreshes and the replay of a log of refresh runs.
 
-A range refresh recomputes the metrics of an inclusive creation-day range
-and merges them into the stored tables of a ``TableStore``, publishing the
-merged set as a new version. By default the range's new values are the
-whole truth for the range: stored days (and day/domain pairs) inside it
-that no longer have rows are removed. When the store holds the (day, key)
-rollup of an earlier rebuild, the per-address history is rebuilt exactly
-from the refreshed rollup; otherwise it is merged by address.
+A refresh recomputes the metrics of some creation days, given as an
+inclusive range or found by ``refresh_stale_days``, and publishes them merged
+with the stored tables of a ``TableStore`` as a new version. The new values
+are the whole truth for those days: stored days (and day/domain pairs) that
+no longer have rows are removed.
+
+The per-address history is kept for all time. It is added up from the (day,
+key) rollup, of which a refresh replaces only its own days. A store that
+began with adopted tables has no rollup: its first refresh builds one from
+the whole source, and keeps what the adopted history counts beyond it as
+``carried_history``, since the source may have dropped old rows.
+
+If another run publishes in between, a refresh merges its days onto the newer
+tables, so that neither run undoes the other.
 
 ``compat=True`` applies the legacy rules: bounds compared with midnight,
 NULL addresses read as the text ``None``, upserts that never delete, and
@@ -16,21 +23,24 @@ history counts replaced by the range's counts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from mailpulse.functions import day_of
 from mailpulse.operators import merge, metrics
 from mailpulse.operators.prepare import as_date, classify, filter_date_range
 from mailpulse.plans.rebuild import (
+    CARRIED,
     DAILY,
     DAY_KEYS,
-    DAY_KEYS_SCHEMA,
     DETAIL,
     DOMAINS,
     HISTORY,
     OCCURRENCES,
+    SCHEMAS,
     Published,
     detail_table,
     table_writer,
@@ -47,6 +57,7 @@ from mailpulse.sources.schema import (
 )
 from mailpulse.sources.store import TableStore, new_version
 from mailpulse.sources.tables import MetricTables
+from mailpulse.sources.workspace import cut_lineage
 
 
 def adopt_tables(store: TableStore, tables: MetricTables, version: str | None = None) -> Published:
@@ -59,10 +70,112 @@ def adopt_tables(store: TableStore, tables: MetricTables, version: str | None =
     write(DAILY, lambda: tables.daily)
     write(DOMAINS, lambda: tables.domains)
     write(HISTORY, lambda: tables.history)
-    store.commit(version)
+    store.replace(version)
     return Published(store, version)
 
 
+def _not_in_source(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """What the stored history holds beyond the counted one: surplus rows and earlier or later days."""
+    now = counted.select("email", *(F.col(c).alias(f"_{c}") for c in ("occurrences", "first_seen", "last_seen")))
+    surplus = F.col("occurrences") - F.coalesce("_occurrences", F.lit(0))
+    joined = stored.select("email", "occurrences", "first_seen", "last_seen").join(now, "email", "left")
+    wider = (F.col("first_seen") < F.col("_first_seen")) | (F.col("last_seen") > F.col("_last_seen"))
+    return joined.where((surplus > 0) | F.coalesce(wider, F.lit(False)) | F.col("_occurrences").isNull()).select(
+        "email", F.greatest(surplus, F.lit(0)).alias("occurrences"), "first_seen", "last_seen"
+    )
+
+
+class Refresh:
+    """A refresh of some days, computed and merged but not yet published.
+
+    ``rows`` are the source rows of the days; ``outside`` keeps the rows of a
+    table with a metric_date column that are not of these days.
+    """
+
+    def __init__(
+        self,
+        df: DataFrame,
+        store: TableStore,
+        rows: DataFrame,
+        outside: Callable[[DataFrame], DataFrame],
+        cols: ContactColumns = DEFAULT_COLUMNS,
+        run_ts: dt.datetime | None = None,
+        version: str | None = None,
+    ):
+        require_contact_columns(df, cols)
+        self.df, self.store, self.outside, self.cols = df, store, outside, cols
+        self.run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.version = version or new_version()
+        self.base = self._current()
+        self.fresh = cut_lineage(metrics.day_key_rollup(classify(rows, cols)))
+        self._merge()
+
+    def _current(self) -> str:
+        current = self.store.current_version()
+        if current is None:
+            raise FileNotFoundError("the store has no published tables to refresh")
+        return current
+
+    def _put(self, table: str, rows: DataFrame) -> DataFrame:
+        self.store.write(self.version, table, conform(rows, SCHEMAS[table]))
+        return self.store.read(table, SCHEMAS[table], version=self.version)
+
+    def _merge(self) -> None:
+        """Write the stored tables with the refreshed days in place of their earlier ones."""
+        old = Published(self.store, self.base)
+
+        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self.outside(stored).select(new.columns).unionByName(new)
+
+        if self.store.has_table(DAY_KEYS, self.base):
+            earlier = old.table(DAY_KEYS)
+        else:
+            earlier = metrics.day_key_rollup(classify(self.df, self.cols))
+        day_keys = self._put(DAY_KEYS, merged(earlier, self.fresh))
+        history = conform(metrics.history_from_rollup(day_keys), HISTORY_SCHEMA)
+        if self.store.has_table(CARRIED, self.base):
+            carried = self._put(CARRIED, old.table(CARRIED))
+        elif self.store.has_table(DAY_KEYS, self.base):
+            carried = None
+        else:
+            carried = self._put(CARRIED, _not_in_source(old.table(HISTORY), history))
+        if carried is not None:
+            history = history.unionByName(carried).groupBy("email").agg(
+                F.sum("occurrences").alias("occurrences"),
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
+            )
+        daily, stored = conform(metrics.daily_from_rollup(self.fresh), DAILY_SCHEMA), old.table(DAILY)
+        self._put(DAILY, merge.stamp_audit(stored, merged(stored, daily), self.run_ts))
+        self._put(DOMAINS, merged(old.table(DOMAINS), conform(metrics.domains_from_rollup(self.fresh), DOMAINS_SCHEMA)))
+        self._put(HISTORY, history)
+
+    def publish(self) -> Published:
+        """Switch readers to the refreshed tables, merging again if another run has published since."""
+        while not self.store.commit(self.version, self.base):
+            self.base = self._current()
+            self._merge()
+        return Published(self.store, self.version)
+
+
+def range_refresh(
+    df: DataFrame,
+    store: TableStore,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    cols: ContactColumns = DEFAULT_COLUMNS,
+    run_ts: dt.datetime | None = None,
+    version: str | None = None,
+) -> Refresh:
+    """Compute a refresh of the days in [start, end] without publishing it yet."""
+    start, end = as_date(start), as_date(end)
+
+    def outside(table: DataFrame) -> DataFrame:
+        return table.where(~merge.in_day_range(F.col("metric_date"), start, end))
+
+    return Refresh(df, store, filter_date_range(df, start, end, cols), outside, cols, run_ts, version)
+
+
 def incremental_refresh(
     df: DataFrame,
     store: TableStore,
@@ -80,58 +193,79 @@ def incremental_refresh(
     twice publishes the same tables.
     """
     require_contact_columns(df, cols)
-    start, end = as_date(start), as_date(end)
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    base = store.current_version()
-    if base is None:
-        raise FileNotFoundError("the store has no published tables to refresh")
-    old = Published(store, base)
-    stored_daily = old.table(DAILY)
-    stored_domains = old.table(DOMAINS)
-    stored_history = old.table(HISTORY)
-
-    in_range = filter_date_range(df, start, end, cols, midnight_bounds=compat)
-    rollup = metrics.day_key_rollup(classify(in_range, cols, null_as_text=compat))
     version = version or new_version()
-    write = table_writer(store, version, None, (DAY_KEYS, DAILY, DOMAINS, HISTORY, OCCURRENCES, DETAIL))
-    keep_day_keys = not compat and store.has_table(DAY_KEYS, base)
-    if keep_day_keys:
-        write(
-            DAY_KEYS,
-            lambda: merge.replace_range(old.table(DAY_KEYS), rollup, start, end),
-        )
-        new_keys = store.read(DAY_KEYS, DAY_KEYS_SCHEMA, version=version)
-        changed = new_keys.where(merge.in_day_range(F.col("metric_date"), start, end))
-    else:
-        changed = rollup
-
-    new_daily = metrics.daily_from_rollup(changed)
-    new_domains = metrics.domains_from_rollup(changed)
-    if compat:
-        merged_daily = merge.upsert_daily(stored_daily, new_daily)
-        merged_domains = merge.upsert_domains(stored_domains, new_domains)
-    else:
-        merged_daily = merge.replace_range(
-            conform(stored_daily, DAILY_SCHEMA), conform(new_daily, DAILY_SCHEMA), start, end
-        )
-        merged_domains = merge.replace_range(
-            stored_domains, conform(new_domains, DOMAINS_SCHEMA), start, end
-        )
-    write(DAILY, lambda: merge.stamp_audit(stored_daily, merged_daily, run_ts))
-    write(DOMAINS, lambda: merged_domains)
-    if keep_day_keys:
-        write(HISTORY, lambda: metrics.history_from_rollup(new_keys))
-    else:
-        write(
-            HISTORY,
-            lambda: merge.upsert_email_history(
-                stored_history, conform(metrics.history_from_rollup(rollup), HISTORY_SCHEMA)
-            ),
-        )
+    write = table_writer(store, version, None, (OCCURRENCES, DETAIL))
+    if not compat:
+        run = range_refresh(df, store, start, end, cols, run_ts, version)
     write(DETAIL, lambda: detail_rows(df, cols))
     write(OCCURRENCES, lambda: metrics.occurrences_from_detail(detail_table(store, version, cols, df)))
-    store.commit(version)
-    return Published(store, version)
+    if not compat:
+        return run.publish()
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    in_range = filter_date_range(df, as_date(start), as_date(end), cols, midnight_bounds=True)
+    fresh = cut_lineage(metrics.day_key_rollup(classify(in_range, cols, null_as_text=True)))
+    while True:
+        base = store.current_version()
+        if base is None:
+            raise FileNotFoundError("the store has no published tables to refresh")
+        old = Published(store, base)
+        daily = merge.upsert_daily(old.table(DAILY), metrics.daily_from_rollup(fresh))
+        tables = {
+            DAILY: merge.stamp_audit(old.table(DAILY), daily, run_ts),
+            DOMAINS: merge.upsert_domains(old.table(DOMAINS), metrics.domains_from_rollup(fresh)),
+            HISTORY: merge.upsert_email_history(old.table(HISTORY), metrics.history_from_rollup(fresh)),
+        }
+        for name, rows in tables.items():
+            store.write(version, name, conform(rows, SCHEMAS[name]))
+        if store.commit(version, base):
+            return Published(store, version)
+
+
+def pending_rows(
+    df: DataFrame, runs: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS, loaded_column: str = "loaded_at"
+) -> DataFrame:
+    """Per creation day, the rows that landed after the last finished run covering the day had started.
+
+    Days without such rows are left out. Columns: metric_date, pending_rows.
+    """
+    require_contact_columns(df, cols)
+    day = day_of(F.col(f"`{cols.created}`"), df.schema[cols.created].dataType)
+    rows = df.select(day.alias("metric_date"), F.col(loaded_column).alias("loaded")).where("metric_date IS NOT NULL")
+    bounds = rows.agg(F.min("metric_date").alias("lo"), F.max("metric_date").alias("hi")).first()
+    if bounds.lo is None:
+        return rows.groupBy("metric_date").agg(F.count(F.lit(1)).alias("pending_rows"))
+    # One row per calendar day at most.
+    writers = F.broadcast(last_writer_by_day(runs, bounds.lo, bounds.hi))
+    late = rows.join(writers, "metric_date", "left").where("started_at IS NULL OR loaded > started_at")
+    return late.groupBy("metric_date").agg(F.count(F.lit(1)).alias("pending_rows"))
+
+
+def refresh_stale_days(
+    df: DataFrame,
+    store: TableStore,
+    runs: DataFrame,
+    cols: ContactColumns = DEFAULT_COLUMNS,
+    loaded_column: str = "loaded_at",
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Refresh only the days that received rows after their last refresh, and publish all tables together.
+
+    ``runs`` is the log of earlier runs (run_id, mode, range_start, range_end,
+    started_at, finished_at). Returns the published daily table with the
+    pending_rows of each day, 0 for a day left alone. With no stale day,
+    nothing is published.
+    """
+    pending = cut_lineage(pending_rows(df, runs, cols, loaded_column))
+    stale = F.broadcast(pending.select("metric_date"))  # one row per calendar day at most
+    if pending.isEmpty():
+        published = Published(store, store.current_version())
+    else:
+        day = day_of(F.col(f"`{cols.created}`"), df.schema[cols.created].dataType)
+        rows = df.withColumn("_day", day).join(stale.withColumnRenamed("metric_date", "_day"), "_day", "left_semi").drop("_day")
+        run = Refresh(df, store, rows, lambda table: table.join(stale, "metric_date", "left_anti"), cols, run_ts)
+        published = run.publish()
+    counted = published.daily.join(F.broadcast(pending), "metric_date", "left")
+    return counted.fillna(0, ["pending_rows"])
 
 
 def last_writer_by_day(runs: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:

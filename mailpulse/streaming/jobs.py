@@ -108,6 +108,11 @@ def _updates(spark: SparkSession, table: StreamTable) -> DataFrame:
     )
 
 
+def read_snapshot(spark: SparkSession, table: StreamTable) -> DataFrame:
+    """The rows of the latest committed snapshot, without the batches after it."""
+    return spark.read.schema(table.schema).parquet(f"{table.path}/snapshots/through={_committed_snapshot(spark, table)}")
+
+
 def current_values(spark: SparkSession, table: StreamTable, upto: int | None = None) -> DataFrame:
     """The current value of every group, after batch ``upto`` if given.
 
@@ -123,11 +128,17 @@ def current_values(spark: SparkSession, table: StreamTable, upto: int | None = N
     return table.combined(updates)
 
 
+def _digest(rows: DataFrame) -> tuple:
+    """Number of rows and sum of their hashes: equal for equal tables in any order."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
+
+
 def compact(spark: SparkSession, table: StreamTable) -> int | None:
     """Fold every batch written so far into one snapshot; return its batch id.
 
-    The snapshot is committed only after it is completely written; readers
-    switch to it then and keep reading the batch folders until that moment.
+    The snapshot is read back and compared with the batches, and committed
+    only if both give the same values; readers switch to it then and keep
+    reading the batch folders until that moment.
     Batch folders covered by a committed snapshot are no longer read and
     may be removed by whoever manages the storage. Safe to run while the
     stream writes newer batches.
@@ -138,6 +149,8 @@ def compact(spark: SparkSession, table: StreamTable) -> int | None:
         return current
     folded = current_values(spark, table, upto=last)
     folded.write.mode("overwrite").parquet(f"{table.path}/snapshots/through={last}")
+    if _digest(spark.read.schema(table.schema).parquet(f"{table.path}/snapshots/through={last}")) != _digest(folded):
+        raise RuntimeError(f"the snapshot through batch {last} differs from the batches that it folds")
     spark.createDataFrame([(last,)], "through long").coalesce(1).write.mode("append").json(
         f"{table.path}/snapshots/_committed"
     )

@@ -3,7 +3,7 @@
 import pytest
 
 from mailpulse import catalog
-from mailpulse.operators import groups_sql, merge_sql, metrics_sql, prepare_sql, reports_sql
+from mailpulse.operators import addresses_sql, groups_sql, merge_sql, metrics_sql, prepare_sql, reports_sql, watch_sql
 from mailpulse.plans import plans_sql
 from tests.frames import assert_same, duck
 
@@ -70,6 +70,19 @@ CASES = {
     "history_report": plans_sql.HISTORY_REPORT,
     "report_batch": plans_sql.SAVED_REQUEST_KPIS,
     "locator_contact_groups": groups_sql.LOCATOR_CONTACT_GROUPS,
+    "refresh_stale_days": plans_sql.STALE_DAYS_REFRESHED,
+    "concurrent_refreshes": plans_sql.REFRESHED_DAILY_MARCH_TO_SEPTEMBER_2025,
+    "refresh_email_history": plans_sql.HISTORY_AFTER_Q3_REFRESH,
+    "refresh_changed_days": plans_sql.CHANGED_DOMAIN_DAYS,
+    "create_metric_tables": plans_sql.METRIC_TABLE_COLUMNS,
+    "sendable_contacts": addresses_sql.SENDABLE_CONTACTS,
+    "unreachable_bookings": addresses_sql.UNREACHABLE_BOOKINGS,
+    "misspelt_domains": addresses_sql.MISSPELT_DOMAINS,
+    "repair_malformed_emails": addresses_sql.REPAIRED_EMAILS,
+    "agency_quality_drops": watch_sql.AGENCY_QUALITY_DROPS,
+    "audit_stored_metrics": watch_sql.STORED_TABLE_DIFFERENCES,
+    "stream_domains_daily_compacted": metrics_sql.DOMAINS_DAILY,
+    "stream_metrics_daily": metrics_sql.METRICS_DAILY,
 }
 
 
