@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailpulse.sources.workspace import scratch_path
 
@@ -21,6 +22,29 @@ def kept_copy(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+OWN_ID = "_own_id"
+_BUCKET_BYTES = 256 << 20
+
+
+def with_unique_ids(docs: DataFrame, number_nulls: bool = False) -> DataFrame:
+    """``docs`` with a doc_id that no two rows share, and the row's own one as ``_own_id``.
+
+    Ids that are unique already stay. Otherwise rows are numbered in the
+    order of their ids, rows of one id by text, so that the earliest stays
+    the earliest. Rows without an id keep none, or with ``number_nulls`` come
+    after all others.
+    """
+    own = docs.withColumn(OWN_ID, F.col("doc_id"))
+    counted = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    odd = F.col("doc_id").isNull() if number_nulls else F.lit(False)
+    if counted.where(odd | (F.col("doc_id").isNotNull() & (F.col("n") > 1))).isEmpty():
+        return own
+    number = F.monotonically_increasing_id()
+    ordered = own.orderBy(F.col("doc_id").asc_nulls_last(), "text")
+    numbered = number if number_nulls else F.when(F.col("doc_id").isNotNull(), number)
+    return kept_copy(ordered.withColumn("doc_id", numbered), "numbered")
+
+
 def dealt_copy(df: DataFrame, key: str, name: str) -> DataFrame:
     """Write ``df`` to the shared folder in buckets of ``key`` and read the copy.
 
@@ -29,7 +53,10 @@ def dealt_copy(df: DataFrame, key: str, name: str) -> DataFrame:
     once: its files, not the name, are what the returned frame reads.
     """
     spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many as the session's shuffles have, and more where the input is larger than fits that many tasks.
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _BUCKET_BYTES), most)
     table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
     writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
     writer.option("path", scratch_path(spark, name)).saveAsTable(table)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailpulse.llm.frames import by_key, dealt_copy, kept_copy
+from mailpulse.llm.frames import OWN_ID, by_key, dealt_copy, kept_copy, with_unique_ids
 from mailpulse.llm.text import IS_SPACE, LOWER_ASCII, byte_class, column_bytes, hash_spans, mix, runs, slices
 
 # Lines of fewer words always stay; one changed word in ten or more counts as a repeat.
@@ -253,9 +253,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, see ``repeated_lines``.
 
     Adds n_lines (lines with a word) and n_removed. Texts without such a
-    line, null ones too, stay as they are; a text may end up empty.
+    line, null ones too, stay as they are; a text may end up empty. Rows that
+    share a doc_id are documents of their own, in the order of their texts.
     """
-    docs = docs.drop("n_lines", "n_removed", "_gone")
+    given = docs.drop("n_lines", "n_removed", "_gone", OWN_ID)
+    docs = with_unique_ids(given)
     # Texts meet their lines twice, both times by doc_id. Rows without one have no part in it.
     named = dealt_copy(docs.where(F.col("doc_id").isNotNull()), "doc_id", "documents")
     places = repeated_lines(named).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
@@ -265,9 +267,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     stay = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), F.col("_gone"))
     rest = F.array_join(F.transform(stay, lambda i: F.get(lines, i.cast("int"))), "\n")
     with_word = F.filter(lines, lambda line: F.translate(line, " \t\x0b\x0c\r", "") != "")
+    changed = {"text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest), "doc_id": F.col(OWN_ID)}
     return joined.select(
-        *(F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest).alias(c) if c == "text" else F.col(f"`{c}`")
-          for c in docs.columns),
+        *(changed.get(c, F.col(f"`{c}`")).alias(c) for c in given.columns),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(with_word)).cast("long").alias("n_lines"),
         F.greatest(F.coalesce(F.size("_gone"), F.lit(0)), F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailpulse.llm.frames import by_key, kept_copy
+from mailpulse.llm.frames import OWN_ID, by_key, kept_copy, with_unique_ids
 from mailpulse.llm.text import mix, slices, word_hashes
 from mailpulse.operators.groups import connected_components
 
@@ -176,10 +176,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Reads doc_id and text; other columns are ignored. Output: doc_id,
     n_shingles, component_id (the smallest doc_id reachable through links)
-    and kept (whether the row is that document). Rows that repeat a doc_id
-    share its component when their texts are linked; a row without a doc_id
-    is reported alone with a null component and kept.
+    and kept (whether the row is that document). Rows that share a doc_id are
+    documents of their own, of which at most one of a component is kept. A
+    row without a doc_id is reported alone with a null component and kept.
     """
+    numbered = with_unique_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    found = _components(numbered, percent)
+    if numbered.select(F.max(F.coalesce(F.col("doc_id") != F.col(OWN_ID), F.lit(False)))).first()[0]:
+        ids = kept_copy(numbered.where("doc_id IS NOT NULL").select("doc_id", OWN_ID), "own-ids")
+        firsts = ids.select(F.col("doc_id").alias("component_id"), F.col(OWN_ID).alias("_first"))
+        found = found.join(ids, "doc_id", "left").join(firsts, "component_id", "left").select(
+            F.col(OWN_ID).alias("doc_id"), "n_shingles", F.col("_first").alias("component_id"), "kept"
+        )
+    return found
+
+
+def _components(docs: DataFrame, percent: int) -> DataFrame:
+    """The result of ``near_duplicates`` for rows with unique ids or none."""
     rows = kept_copy(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
             _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"

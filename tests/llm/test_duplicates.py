@@ -147,3 +147,23 @@ def test_repeated_lines_without_an_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, whole string")
     got = {(r.doc_id, r.text, r.whole, r.n_lines, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert got == {(None, line, "a", 1, 0), (None, line, "b", 1, 0), (1, line, "c", 1, 0), (2, "", None, 1, 1)}
+
+
+def test_two_texts_under_one_id(spark):
+    line = "one two three four five"
+    docs = spark.createDataFrame([(1, line + "\nonly here it stands now"), (1, "a unique first line here\n" + line), (2, line)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(docs).collect())
+    assert got == [(1, "a unique first line here\n" + line), (1, "only here it stands now"), (2, "")]
+
+    rows = [(5, prose(1, 60)), (5, prose(2, 60)), (7, prose(2, 60) + " end"), (8, prose(1, 60)), (8, prose(1, 60)), (None, prose(1, 60))]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (5, 5, True), (5, 5, True), (7, 5, False), (8, 5, False), (8, 5, False)]
+
+
+def test_corpus_keeps_one_of_repeated_rows(spark):
+    text = prose(7, 50).replace("\n", " ")
+    rows = [(3, text, "en", "s", 0), (3, text, "en", "s", 0), (None, text, "en", "s", 0), (4, prose(8, 50), "en", "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.fresh_lines, corpus_pipeline.one_of_each):
+        assert sorted(r.doc_id for r in stage(spark, docs, "").collect()) == [3, 4]
