@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder) and returns a DataFrame that is
 written as Parquet and read again as the docs of the next. All but the last
 return the columns of the documents table.
+
+A null text counts as empty. Rows that share a doc_id, or have none, are
+documents of their own: the earliest of equal ones stays, rows without an id
+come last.
 """
 
 from __future__ import annotations
@@ -11,12 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailpulse.llm import bpe, line_dedup, minhash, mixing, quality_classifier
-from mailpulse.llm.frames import kept_copy
+from mailpulse.llm.frames import OWN_ID, kept_copy, with_unique_ids
 from mailpulse.llm.queries import table, vocabulary
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id for every row, and its own one as given_id."""
+    return with_unique_ids(docs.select(COLUMNS), number_nulls=True).withColumnRenamed(OWN_ID, "given_id")
+
+
+def _own_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("doc_id", F.col("given_id")).select(COLUMNS)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier scores below 0.7."""
     model = quality_classifier.train(docs, table(spark, folder, "labels"), F.lit(True))
@@ -25,15 +38,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that repeat an earlier one, and documents of which no line is left."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
+    cleaned = line_dedup.remove_repeated_lines(_numbered(docs))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    return _own_ids(left.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near-duplicates (similarity 0.8 or more), that with the smallest doc_id."""
-    copies = minhash.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    rows = _numbered(docs)
+    copies = minhash.near_duplicates(rows, percent=80).where("not kept").select("doc_id")
+    return _own_ids(rows.join(copies, "doc_id", "left_anti"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
