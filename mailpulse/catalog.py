@@ -3,7 +3,7 @@
 Each function takes a Spark session and a folder holding the tables as
 ``<name>.parquet`` (``contact_rows``, ``contact_import``, ``stored_daily``,
 ``stored_domains``, ``stored_history``, ``report_requests``,
-``refresh_runs``) and returns the job's result as a DataFrame. Jobs that
+``refresh_runs``, ``contact_changes``) and returns the job's result as a DataFrame. Jobs that
 publish tables write them under the session's shared checkpoint folder.
 
 The parameters used here are the standard example requests of each job:
@@ -19,11 +19,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailpulse.operators import addresses, approx, forecast, groups, merge, metrics, prepare, propensity, reports, watch
+from mailpulse.operators import (
+    addresses, approx, changes, forecast, groups, merge, metrics, prepare, propensity, reports, spellings, watch,
+)
 from mailpulse.functions.dates import wall_clock
 from mailpulse.operators.reports import ReportFilter
 from mailpulse.plans import rebuild, refresh, report
-from mailpulse.sources import detail, schema, tables
+from mailpulse.sources import detail, export_load, schema, tables
 from mailpulse.sources.day_parts import DayParts
 from mailpulse.sources.store import TableStore, new_version
 from mailpulse.sources.tables import MetricTables, read_table
@@ -36,6 +38,8 @@ BDR_FIRST_HALF_2025 = ReportFilter(agency="bdr", start=dt.date(2025, 1, 1), end=
 SECOND_HALF_2025 = (dt.date(2025, 6, 1), dt.date(2025, 12, 31))
 AUDIT_RUN_TS = dt.datetime(2026, 1, 15)
 HISTORY_PAGE = 3
+# What the lift of engagement scores needs of a contact.
+CHANGED_VALUES = ["Email", "agency", "Destination", "condactivacion", "Fecha_de_creacion", "opens"]
 
 
 def _contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,6 +491,11 @@ def report_batch(spark: SparkSession, folder: str) -> DataFrame:
     return report.report_batch(_contacts(spark, folder), read_table(spark, folder, "report_requests"))
 
 
+def report_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts for every combination of agency, destination, condition and month."""
+    return reports.report_cube(_contacts(spark, folder))
+
+
 # ------------------------------------------------------- addresses and watching
 
 
@@ -520,6 +529,16 @@ def audit_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return watch.audit_stored_metrics(_contacts(spark, folder), _stored(spark, folder))
 
 
+def unify_dimension_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """One name for every spelling of an agency, destination or activation condition."""
+    return spellings.unify_dimension_spellings(_contacts(spark, folder))
+
+
+def load_contact_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The text export as typed contact rows, and its rows without a readable creation time."""
+    return export_load.load_contact_export(read_table(spark, folder, "contact_import"), _new_store(spark, "contact_export"))
+
+
 # ----------------------------------------------------------------- streams
 
 
@@ -559,6 +578,14 @@ def stream_occurrences_by_dimension(spark: SparkSession, folder: str) -> DataFra
     return jobs.read_occurrences_by_dimension(spark, out)
 
 
+def stream_contact_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily metrics kept by a stream of the contact table's corrections and deletions."""
+    out, progress = scratch_path(spark, "stream"), scratch_path(spark, "stream-progress")
+    feed = read_table(spark, folder, "contact_changes")
+    replay.replay(feed, jobs.start_contact_changes, out, progress, loaded_column="changed_at")
+    return jobs.read_changed_metrics(spark, out).daily
+
+
 def stream_detail_export(spark: SparkSession, folder: str) -> DataFrame:
     """The detail dataset appended to by a stream of the contact rows in load order."""
     return jobs.read_detail_export(spark, _streamed(spark, folder, jobs.start_detail_export))
@@ -606,3 +633,10 @@ def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def engagement_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's estimated probability of an open."""
     return propensity.engagement_propensity(prepare.classify(_contacts(spark, folder)))
+
+
+def engagement_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Openers in each tenth of the contacts since July 2025, ranked by a score learnt from earlier ones."""
+    changed = changes.newest_changes(read_table(spark, folder, "contact_changes"), CHANGED_VALUES)
+    contacts = prepare.classify(changes.existing_contacts(changed))
+    return propensity.engagement_lift(contacts, dt.date(2025, 7, 1), tie="row_id")

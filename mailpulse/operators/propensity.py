@@ -10,6 +10,8 @@ Training runs as Spark ML's distributed optimisation over the rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -17,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailpulse.operators.reports import rank_by
 from mailpulse.sources.schema import DEFAULT_COLUMNS, ContactColumns
 
 FEATURES = ["f_agency", "f_destination", "f_condition", "f_domain"]
@@ -88,3 +91,31 @@ def engagement_propensity(
         "open_probability",
         "held_out",
     )
+
+
+def engagement_lift(
+    classified: DataFrame, first_scored_day: dt.date, tie: str, cols: ContactColumns = DEFAULT_COLUMNS, parts: int = 10
+) -> DataFrame:
+    """Whether scores put the right contacts first: openers in each tenth of the later contacts.
+
+    Contacts created before ``first_scored_day`` train the score, the others
+    are ranked by it and cut into ``parts`` equal parts, the highest scores
+    first and the larger parts first. Equal scores are ordered by a hash of
+    the unique column ``tie``. Columns: tenth, contacts, openers and lift
+    (share of openers over that of all scored contacts, NULL without any).
+    Without earlier contacts all scores are equal.
+    """
+    frame = propensity_frame(classified.where("metric_date IS NOT NULL"), cols).select(tie, "metric_date", "label", *FEATURES)
+    earlier, later = (frame.where(c) for c in (F.col("metric_date") < first_scored_day, F.col("metric_date") >= first_scored_day))
+    scored = later.withColumn("open_probability", F.lit(0.5)) if earlier.isEmpty() else score(train_propensity(earlier), later)
+    order = [F.desc("open_probability"), F.xxhash64(tie).asc(), F.col(tie).asc()]
+    ranked = rank_by(scored.select(tie, "label", "open_probability"), order)
+    everyone = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("share"))
+    # The first n mod parts parts have one contact more than the others.
+    place, small, more = F.col("rank") - 1, F.floor(F.col("n") / parts), F.col("n") % parts
+    in_large = more * (small + 1)
+    tenth = F.when(place < in_large, F.floor(place / (small + 1))).otherwise(more + F.floor((place - in_large) / small)) + 1
+    # One row with the totals.
+    return ranked.join(F.broadcast(everyone)).groupBy(tenth.cast("int").alias("tenth"), "share").agg(
+        F.count(F.lit(1)).alias("contacts"), F.sum("label").cast("long").alias("openers")
+    ).select("tenth", "contacts", "openers", F.when(F.col("share") > 0, F.col("openers") / F.col("contacts") / F.col("share")).alias("lift"))

@@ -248,6 +248,33 @@ def top_domains_history(domains: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def report_cube(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Headline counts for every combination of agency, destination, condition and month.
+
+    One row per combination of values in each of the 16 subsets of the four
+    fields; ``grouped_by`` names the subset's fields. Fields outside it are
+    NULL; inside it NULL is a value of its own, undated rows have the month
+    NULL. Distinct addresses are counted in each group as a whole.
+
+    Rows collapse per combination and address before they are multiplied by
+    the subsets, and the distinct count spreads a group over its addresses,
+    so the subset without fields is no single task's work.
+    """
+    c = classify(df, cols).withColumn("month", F.trunc("metric_date", "month"))
+    names = {"agency": cols.agency, "Destination": cols.destination, "condactivacion": cols.condition, "month": "month"}
+    rollup = c.groupBy(*(F.col(f"`{source}`").alias(name) for name, source in names.items()), "key").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("present").alias("present_rows"), F.count_if("valid").alias("valid_rows")
+    )
+    inside = [F.when(F.grouping(name) == 0, F.lit(name)) for name in names]
+    return rollup.cube(*names).agg(
+        F.concat_ws(",", *inside).alias("grouped_by"),
+        F.sum("rows").alias("total"),
+        F.sum("present_rows").alias("with_email"),
+        F.sum("valid_rows").alias("valid"),
+        F.count_distinct("key").alias("unique_sendable"),
+    ).select("grouped_by", *names, "total", "with_email", "valid", "unique_sendable")
+
+
 def rank_by(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """``df`` with ``rank`` (1, 2, ...) in the given total order, computed distributedly.
 

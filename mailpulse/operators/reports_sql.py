@@ -113,3 +113,12 @@ SELECT email, occurrences, first_seen, last_seen, rank FROM (
   SELECT *, row_number() OVER (ORDER BY occurrences DESC, email)::BIGINT AS rank FROM stored_history)
 WHERE rank BETWEEN 31 AND 40
 """
+
+_CUBE_FIELDS = ["agency", "Destination", "condactivacion", "month"]
+REPORT_CUBE = classified() + f"""
+, m AS (SELECT *, date_trunc('month', day)::DATE AS month FROM c)
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({f}) = 0 THEN '{f}' END" for f in _CUBE_FIELDS)}) AS grouped_by,
+       {", ".join(_CUBE_FIELDS)}, count(*) AS total, count(*) FILTER (present) AS with_email,
+       count(*) FILTER (valid) AS valid, count(DISTINCT key) AS unique_sendable
+FROM m GROUP BY CUBE ({", ".join(_CUBE_FIELDS)})
+"""

@@ -37,9 +37,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from mailpulse.operators import metrics
+from mailpulse.operators.changes import existing_contacts, newest_changes
 from mailpulse.operators.prepare import classify
 from mailpulse.sources.detail import DETAIL_SCHEMA, detail_rows
 from mailpulse.sources.schema import DAILY_SCHEMA, DEFAULT_COLUMNS, ContactColumns
+from mailpulse.sources.tables import MetricTables
 
 
 def contact_stream(
@@ -271,6 +273,36 @@ def read_occurrences_by_dimension(spark: SparkSession, out: str) -> DataFrame:
     return current_values(spark, occurrences_table(out))
 
 
+def changed_contacts_table(path: str) -> StreamTable:
+    latest = StructType().add("change_id", "long").add("deleted", "boolean").add("metric_date", "date").add("key", "string")
+    latest = latest.add("present", "boolean").add("opens_value", "double").add("clicks_value", "double")
+    return StreamTable(path, ("row_id",), StructType().add("row_id", "long").add("latest", latest), {"latest": "max"})
+
+
+def start_contact_changes(
+    stream: DataFrame, out: str, checkpoint: str, cols: ContactColumns = DEFAULT_COLUMNS,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep what the metric tables need of every contact current, from the contact table's change feed.
+
+    A correction, a moved creation day or a deletion replaces what the
+    contact had before, so nothing needs to be subtracted.
+    """
+    values = ["metric_date", "key", "present", "opens_value", "clicks_value"]
+    return _start_updates(
+        stream, lambda rows: newest_changes(classify(rows, cols), values), changed_contacts_table(out), checkpoint,
+        available_now,
+    )
+
+
+def read_changed_metrics(spark: SparkSession, out: str) -> MetricTables:
+    """The daily metrics, daily domain counts and address history over the contacts that exist now."""
+    rollup = metrics.day_key_rollup(existing_contacts(current_values(spark, changed_contacts_table(out))))
+    return MetricTables(
+        metrics.daily_from_rollup(rollup), metrics.domains_from_rollup(rollup), metrics.history_from_rollup(rollup)
+    )
+
+
 def start_detail_export(
     stream: DataFrame, out: str, checkpoint: str, cols: ContactColumns = DEFAULT_COLUMNS,
     available_now: bool = True,

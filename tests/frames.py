@@ -15,6 +15,7 @@ TABLES = [
     "stored_history",
     "report_requests",
     "refresh_runs",
+    "contact_changes",
 ]
 
 

@@ -3,8 +3,11 @@
 import pytest
 
 from mailpulse import catalog
-from mailpulse.operators import addresses_sql, groups_sql, merge_sql, metrics_sql, prepare_sql, reports_sql, watch_sql
+from mailpulse.operators import (
+    addresses_sql, changes_sql, groups_sql, merge_sql, metrics_sql, prepare_sql, reports_sql, spellings_sql, watch_sql,
+)
 from mailpulse.plans import plans_sql
+from mailpulse.sources import export_load_sql
 from tests.frames import assert_same, duck
 
 CASES = {
@@ -83,6 +86,10 @@ CASES = {
     "audit_stored_metrics": watch_sql.STORED_TABLE_DIFFERENCES,
     "stream_domains_daily_compacted": metrics_sql.DOMAINS_DAILY,
     "stream_metrics_daily": metrics_sql.METRICS_DAILY,
+    "stream_contact_changes": changes_sql.METRICS_OF_CHANGED_CONTACTS,
+    "report_cube": reports_sql.REPORT_CUBE,
+    "unify_dimension_spellings": spellings_sql.DIMENSION_NAMES,
+    "load_contact_export": export_load_sql.LOADED_EXPORT,
 }
 
 
