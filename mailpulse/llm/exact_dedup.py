@@ -92,11 +92,15 @@ def exact_duplicates(spark: SparkSession, source: str, folder: str | None = None
     group_size, kept (whether the row is the one that stays; of rows that
     repeat the doc_id one stays) and text_sha256. Null ids rank lowest.
     ``folder`` holds the state between calls; without it, the state is new.
+    Files that land during a call may count in its groups; their rows are in
+    the output of the next one.
     """
+    # Lists the files before the stream does, so that every row's group is known.
+    documents = _rows(spark.read.parquet(source))
     groups = kept_copy(update_groups(spark, source, folder or scratch_path(spark, "exact-dedup")), "groups")
-    rows = _rows(spark.read.parquet(source))
-    _compare_bytes(rows, groups.where("group_size > 1").drop("group_size"))
-    return by_key(rows.drop("content"), groups, "text_sha256").select(
+    # The row that stays may be in a file that landed since.
+    _compare_bytes(_rows(spark.read.parquet(source)), groups.where("group_size > 1").drop("group_size"))
+    return by_key(documents.drop("content"), groups, "text_sha256").select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
         "group_size",

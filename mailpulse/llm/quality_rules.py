@@ -85,29 +85,38 @@ def _ratios() -> dict[str, Column]:
 _LEAST_SPREAD = {"word_length": 0.5, "symbols": 0.02, "dup_lines": 0.01, "repeats": 0.04}
 
 
-def limits(measured: DataFrame, width: float = 4.0) -> DataFrame:
-    """Per lang and source, the range of every measure: ``width`` quartile ranges beyond the quartiles.
+# How far, in quartile ranges beyond the quartiles, a document may lie from its own language and source, and from its language.
+WIDTH, LANGUAGE_WIDTH = 4.0, 12.0
 
-    One KLL sketch per measure, task and pair is built before the shuffle and
-    merged after it, so a pair with most of the rows costs no more than a
-    rare one. Rows that fail the base rules do not shape the limits.
+
+def sketches(measured: DataFrame) -> DataFrame:
+    """Per lang and source, one KLL sketch of every measure.
+
+    Each task builds its own before the shuffle, so a pair with most of the
+    rows costs no more than a rare one. Rows that fail the base rules do not
+    take part.
     """
     sound = measured.where(~F.col("base_failed")).groupBy("lang", "source")
-    sketches = sound.agg(*(F.kll_sketch_agg_double(value).alias(name) for name, value in _ratios().items()))
+    return sound.agg(*(F.kll_sketch_agg_double(value).alias(name) for name, value in _ratios().items()))
+
+
+def of_languages(pairs: DataFrame) -> DataFrame:
+    """The sketches of every language, merged from those of its sources."""
+    return pairs.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(name) for name in _ratios()))
 
-    def quartile(name: str, share: float) -> Column:
-        return F.kll_sketch_get_quantile_double(F.col(name), F.lit(share))
+
+def limits(sketched: DataFrame, width: float, suffix: str = "") -> DataFrame:
+    """The sketches replaced by each measure's range: ``width`` quartile ranges beyond the quartiles."""
 
     def bound(name: str, sign: int) -> Column:
-        low, high = quartile(name, 0.25), quartile(name, 0.75)
+        low, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(share)) for share in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(_LEAST_SPREAD[name])) * width
         return high + spread if sign > 0 else low - spread
 
-    return sketches.select(
-        "lang",
-        "source",
-        *(bound(name, -1).alias(f"{name}_low") for name in _ratios()),
-        *(bound(name, 1).alias(f"{name}_high") for name in _ratios()),
+    return sketched.select(
+        *(c for c in sketched.columns if c not in _ratios()),
+        *(bound(name, -1).alias(f"{name}_low{suffix}") for name in _ratios()),
+        *(bound(name, 1).alias(f"{name}_high{suffix}") for name in _ratios()),
     )
 
 
@@ -117,18 +126,24 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     A row fails the base rules with fewer than 10 words or with more than a
     fifth of its words repeated. Of the others, a row is kept if its word
     length and its shares of symbols, repeated lines and repeated words lie
-    within the limits of its own lang and source. A null lang or source is a
-    kind of its own. Reads doc_id, text, lang and source.
+    within the limits of its own lang and source, and within the wider ones
+    of its language: a source made only of junk sets limits that let it
+    pass, its language does not. A null lang or source is a kind of its own.
+    Reads doc_id, text, lang and source.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = kept_copy(base_measures(docs).withColumn("base_failed", failed), "measures")
     # Text keys in which null differs from every name, for a plain equality join.
-    kind = [F.to_json(F.struct("lang", "source")).alias("kind")]
-    table = kept_copy(limits(measured).select(*kind, "*").drop("lang", "source"), "limits")
+    kind, language = F.to_json(F.struct("lang", "source")).alias("kind"), F.to_json(F.struct("lang")).alias("language")
+    pairs = kept_copy(sketches(measured), "sketches")
+    wide = limits(of_languages(pairs), LANGUAGE_WIDTH, "_wide").select(language, "*").drop("lang")
+    own = limits(pairs, WIDTH).select(kind, language, "*").drop("lang", "source")
+    table = kept_copy(own.join(wide, "language").drop("language"), "limits")
     inside = F.lit(True)
     for name, value in _ratios().items():
-        inside = inside & value.between(F.col(f"{name}_low"), F.col(f"{name}_high"))
-    judged = by_key(measured.select("*", *kind), table, "kind")
+        for suffix in ("", "_wide"):
+            inside = inside & value.between(F.col(f"{name}_low{suffix}"), F.col(f"{name}_high{suffix}"))
+    judged = by_key(measured.select("*", kind), table, "kind")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).select(
         *measured.columns, "kept"
     )

@@ -94,6 +94,21 @@ def test_exact_duplicates(spark, tmp_path):
     assert (got[3].keep_id, got[3].group_size, got[99].kept) == (99, 2, True)
 
 
+def test_file_that_lands_during_exact_dedup(spark, tmp_path, monkeypatch):
+    source, schema = f"{tmp_path}/docs.parquet", "doc_id long, text string"
+    spark.createDataFrame([(1, "a"), (2, "A"), (3, None)], schema).write.parquet(source)
+    update = exact_dedup.update_groups
+
+    def update_then_land(*args):
+        groups = update(*args)
+        spark.createDataFrame([(9, "a"), (8, "new")], schema).write.mode("append").parquet(source)
+        return groups
+
+    monkeypatch.setattr(exact_dedup, "update_groups", update_then_land)
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(spark, source).collect()}
+    assert got == {1: (2, 2, False), 2: (2, 2, True), 3: (3, 1, True)}
+
+
 def test_repeated_lines(spark):
     lines = ["a b c d e f g h i j k", "short line", "a b c d e f g h i j Z", "a b c d e f g h i j", "1 2 3 4 5",
              "1 2 3 4 5", "1 2 3 4 6", "short line", "a b X d e f g h i Y k"]

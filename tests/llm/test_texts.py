@@ -86,6 +86,18 @@ def test_rules_count_like_brute_force(spark):
     assert quality_rules.apply_rules(nothing(spark)).count() == 0
 
 
+def test_rules_find_planted_outliers(spark):
+    """Junk is rejected alone in its source, in a source of only junk and among sound texts; sound texts stay."""
+    junk = [" ".join(f"{w} #|$" for w in prose(i, 60).split()) for i in range(42)]
+    rows = [(i, prose(i, 60), "en", f"s{i % 3}") for i in range(300)]
+    rows += [(1000 + i, text, "en", "junk" if i < 40 else ("alone", "s1")[i - 40]) for i, text in enumerate(junk)]
+    # Code has more symbols than prose, and a source of its own.
+    rows += [(2000 + i, " ".join(w + " &" * (k % 9 == 0) for k, w in enumerate(prose(i, 60).split())), "en", "code") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.kept for r in quality_rules.apply_rules(docs).collect()}
+    assert {i for i, kept in got.items() if not kept} == set(range(1000, 1042))
+
+
 def _labelled(spark, spoil, label):
     """Made-up prose, a third of it spoilt, with labels that say which."""
     rng = random.Random(4)
