@@ -11,6 +11,9 @@ come last.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,9 +73,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents table."""
+def _steps(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The folder's documents table and what every stage leaves of it, each with its name."""
     docs = table(spark, folder, "documents")
+    yield "documents", docs
     for name, stage in STAGES:
         docs = kept_copy(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the folder's documents table."""
+    *_, (_, encoded) = _steps(spark, folder)
+    return encoded
+
+
+def _counts(docs: DataFrame) -> DataFrame:
+    """Documents, words and tokens of every source; encoded rows count the words that they decode to."""
+    if "ids" in docs.columns:
+        rows = bpe.decode_ids(docs.select("source", "ids"), vocabulary()).withColumnRenamed("decoded", "text")
+    else:
+        rows = bpe.encode_texts(docs.select("source", "text"), vocabulary())
+    n_words = F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0))
+    sized = rows.select("source", n_words.alias("words"), F.size("ids").alias("tokens"))
+    return sized.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_documents"), F.sum("words").alias("n_words"), F.sum("tokens").alias("n_tokens")
+    )
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """What every stage keeps of every source: step, stage, source, n_documents, n_words, n_tokens.
+
+    Step 0 is the documents table itself. A source of which nothing is left
+    has zeros. From source mixing on, a document is a block of the mix, and
+    words that the mix repeats count each time. Null texts have no words or
+    tokens; documents without a source are reported under a null one.
+    """
+    counted = []
+    for step, (name, docs) in enumerate(_steps(spark, folder)):
+        found = kept_copy(_counts(docs), "counts")
+        all_sources = found if step == 0 else counted[0]
+        none = all_sources.select("source", *(F.lit(0).cast("long").alias(c) for c in found.columns[1:]))
+        counted.append(found.unionByName(none).select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "*"))
+    rows = reduce(DataFrame.unionByName, counted)
+    sums = [F.sum(c).alias(c) for c in ("n_documents", "n_words", "n_tokens")]
+    return rows.groupBy("step", "stage", "source").agg(*sums).orderBy("step", "source")
