@@ -15,6 +15,7 @@ range refresh.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -370,13 +371,25 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return published.daily
 
 
+class _Stopped(Exception):
+    pass
+
+
 def rebuild_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """A rebuild under an explicit version: calling it again with the same
-    version after a stop resumes it, keeping the tables already complete."""
-    store = _new_store(spark, "rebuild_after_stop")
-    version = new_version()
-    published = rebuild.full_rebuild(_contacts(spark, folder), store, version=version)
-    return published.daily
+    """Daily metrics of a rebuild that is stopped halfway and started again.
+
+    The run stops once the daily table is written. The restart under the same
+    version keeps the finished tables, adds the others and publishes all.
+    """
+    store, version, contacts = _new_store(spark, "rebuild_after_stop"), new_version(), _contacts(spark, folder)
+
+    def stop(name: str) -> None:
+        if name == rebuild.DAILY:
+            raise _Stopped
+
+    with suppress(_Stopped):
+        rebuild.full_rebuild(contacts, store, version=version, on_written=stop)
+    return rebuild.full_rebuild(contacts, store, version=version).daily
 
 
 def write_metric_parquet(spark: SparkSession, folder: str) -> DataFrame:
