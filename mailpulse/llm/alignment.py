@@ -26,7 +26,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,14 +71,17 @@ class Tokenizers:
 
     def align(self, words: list[str]) -> Alignment:
         """Tokens of every word with a space before it; none for a word that the piece model changes."""
-        groups = [words[i : i + _WORDS_AT_ONCE] for i in range(0, len(words), _WORDS_AT_ONCE)]
+        # White space at a word's edge would merge with the space before the next word, so such a word is encoded alone.
+        alone = [i for i, word in enumerate(words) if word.strip() != word]
+        cuts = sorted({*range(0, len(words), _WORDS_AT_ONCE), len(words), *alone, *(i + 1 for i in alone)})
+        groups = [words[i:j] for i, j in pairwise(cuts)]
         lengths, a_ids, b_ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for group in groups:
             size = np.fromiter(map(len, map(str.encode, group)), np.int64, len(group)) + 1
             b = self.b.encode(" ".join(group), num_threads=1)
             if not self._spells(b, group):
-                alone = [self._spells(b, [word]) for word, b in zip(group, self.b.encode(group, num_threads=1), strict=True)]
-                size, group = size * alone, [word for word, ok in zip(group, alone, strict=True) if ok]
+                kept = [self._spells(b, [word]) for word, b in zip(group, self.b.encode(group, num_threads=1), strict=True)]
+                size, group = size * kept, [word for word, ok in zip(group, kept, strict=True) if ok]
                 b = self.b.encode(" ".join(group), num_threads=1) if group else []
             if group:
                 a_ids.append(self.a.encoding.encode_to_numpy(" " + " ".join(group), disallowed_special=()))

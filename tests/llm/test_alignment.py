@@ -73,6 +73,14 @@ def test_equals_loops(spark):
         assert [tuple(row)[2:] for row in rows] == want
 
 
+def test_white_space_at_the_edges_stays_with_its_text(spark):
+    # Made up: texts that begin or end with white space, many of them in one task.
+    texts = [f"{before}word{i} and more{after}" for i, before in enumerate(["", " ", "\n", "\t ", "  "]) for after in ["", " ", "\n", "  ", " \n\n"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1)
+    rows = alignment.align_documents(docs, read_vocabulary(BYTE_BPE), pieces()).orderBy("i").collect()
+    assert [tuple(row)[2:] for row in rows] == by_loops(texts)[0]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumnRenamed("score", "n_best")
     rows = alignment.align_documents(docs, read_vocabulary(BYTE_BPE), pieces())
