@@ -248,6 +248,37 @@ def top_domains_history(domains: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# Orders of four fields whose beginnings are all 16 subsets of them.
+_FIELD_ORDERS = [(0, 1, 2, 3), (1, 2, 3, 0), (2, 3, 0, 1), (3, 0, 1, 2), (0, 2), (1, 3)]
+# Rows that one task may hold in all these orders, about 2 KB each.
+_ORDERED_AT_ONCE = 200_000
+
+
+def _with_first_of_key(rows: DataFrame, names: list[str], partitions: int) -> DataFrame:
+    """``rows`` with ``first``: bit g is set in one row per key and combination of the fields in subset g.
+
+    Subsets have the numbers that ``grouping_id`` gives them. ``rows`` has one
+    row per key and combination of all four fields; rows without a key have no
+    bit. All windows work on one exchange by key, into ``partitions`` parts.
+    """
+    # Rows without a key need no company, so they are spread over the tasks.
+    spread = F.when(F.col("key").isNull(), F.hash(*names))
+    rows = rows.withColumns({"spread": spread, "first": F.lit(0)}).repartition(partitions, "key", "spread")
+    seen = set()
+    for order in ([names[i] for i in order] for order in _FIELD_ORDERS):
+        before = F.lag(F.struct(*order)).over(Window.partitionBy("key", "spread").orderBy(*order))
+        first, same = F.col("first"), F.col("before").isNotNull()
+        for size in range(len(order) + 1):
+            if size:
+                same = same & F.col(f"before.{order[size - 1]}").eqNullSafe(F.col(order[size - 1]))
+            subset = sum(1 << (len(names) - 1 - i) for i, name in enumerate(names) if name not in order[:size])
+            if subset not in seen:
+                seen.add(subset)
+                first = first.bitwiseOR(F.when(same | F.col("key").isNull(), 0).otherwise(1 << subset))
+        rows = rows.withColumn("before", before).withColumn("first", first).drop("before")
+    return rows
+
+
 def report_cube(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Headline counts for every combination of agency, destination, condition and month.
 
@@ -256,22 +287,30 @@ def report_cube(df: DataFrame, cols: ContactColumns = DEFAULT_COLUMNS) -> DataFr
     NULL; inside it NULL is a value of its own, undated rows have the month
     NULL. Distinct addresses are counted in each group as a whole.
 
-    Rows collapse per combination and address before they are multiplied by
-    the subsets, and the distinct count spreads a group over its addresses,
-    so the subset without fields is no single task's work.
+    An address counts in a group through the first of its rows there. Those
+    rows are marked for all subsets at once and summed per combination of the
+    four fields, so only these sums are multiplied by the subsets, never the
+    addresses.
     """
     c = classify(df, cols).withColumn("month", F.trunc("metric_date", "month"))
     names = {"agency": cols.agency, "Destination": cols.destination, "condactivacion": cols.condition, "month": "month"}
     rollup = c.groupBy(*(F.col(f"`{source}`").alias(name) for name, source in names.items()), "key").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("present").alias("present_rows"), F.count_if("valid").alias("valid_rows")
     )
+    measures = ["rows", "present_rows", "valid_rows"]
+    subsets = range(1 << len(names))
+    partitions = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // _ORDERED_AT_ONCE + 1)
+    sums = _with_first_of_key(rollup, list(names), partitions).groupBy(*names).agg(
+        *(F.sum(m).alias(m) for m in measures), *(F.count_if(F.col("first").bitwiseAND(1 << g) != 0).alias(f"keys_{g}") for g in subsets)
+    )
     inside = [F.when(F.grouping(name) == 0, F.lit(name)) for name in names]
-    return rollup.cube(*names).agg(
+    keys = F.array(*(F.sum(f"keys_{g}") for g in subsets))
+    return sums.cube(*names).agg(
         F.concat_ws(",", *inside).alias("grouped_by"),
         F.sum("rows").alias("total"),
         F.sum("present_rows").alias("with_email"),
         F.sum("valid_rows").alias("valid"),
-        F.count_distinct("key").alias("unique_sendable"),
+        F.get(keys, F.grouping_id().cast("int")).alias("unique_sendable"),
     ).select("grouped_by", *names, "total", "with_email", "valid", "unique_sendable")
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+import re
+from itertools import product
 
 import pytest
 
@@ -99,6 +101,22 @@ def test_cube_counts_addresses_once_per_group(spark):
     assert reports.report_cube(_contacts(spark, [])).count() == 0
 
 
+def test_cube_multiplies_sums_not_addresses(spark):
+    # Made-up addresses, each in several groups and some of them without a value.
+    rows = [(i, f"a{i % 40}@example.com" if i % 9 else None, "AB"[i % 2], [None, "D", "E"][i % 3], "xyz"[i % 5 % 3], JAN[0] if i % 4 else None, None)
+            for i in range(400)]
+    cube = reports.report_cube(_contacts(spark, rows))
+    groups = {}
+    for _, email, *fields, day, _ in rows:
+        values = [*fields, day and dt.date(day.year, day.month, 1)]
+        for inside in product([True, False], repeat=4):
+            name = ",".join(n for n, x in zip(["agency", "Destination", "condactivacion", "month"], inside, strict=True) if x)
+            groups.setdefault((name, *(v if x else None for v, x in zip(values, inside, strict=True))), []).append(email)
+    assert {tuple(r)[:5]: (r.total, r.unique_sendable) for r in cube.collect()} == {k: (len(v), len(set(v) - {None})) for k, v in groups.items()}
+    expands = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expands and not any(re.search(r"\bkey#", line) for line in expands)
+
+
 @pytest.mark.parametrize("n,learnt", [(27, True), (3, False), (0, False)])
 def test_tenths_differ_by_one_contact(spark, n, learnt):
     earlier = [(i, "a@example.com", "AB"[i % 2], None, None, dt.datetime(2024, 1, 1), str(i % 2)) for i in range(20)]
