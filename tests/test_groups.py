@@ -1,6 +1,9 @@
 """Locator-linked groups against a union-find over the collected rows."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from mailpulse.operators import groups, prepare
 from mailpulse.sources.tables import read_table
@@ -53,3 +56,27 @@ def test_chain_and_isolated_nodes(spark):
            for r in groups.locator_contact_groups(prepare.classify(df)).collect()}
     assert got == {"a@x.io": ("a@x.io", 4), "b@x.io": ("a@x.io", 4), "c@x.io": ("a@x.io", 4),
                    "d@x.io": ("a@x.io", 4), "e@x.io": ("e@x.io", 1)}
+
+
+def test_a_large_group_is_spread_over_tasks(spark, monkeypatch):
+    # Made-up rows: one locator shared by all addresses, and one address on many locators.
+    monkeypatch.setattr(groups, "_ROWS_TOGETHER", 100)
+    rows = [(f"a{i:04}@x.io", "L") for i in range(2000)] + [("a0000@x.io", f"M{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "Email string, Localizador string").selectExpr(
+        "Email", "Localizador", "CAST(NULL AS TIMESTAMP_NTZ) AS Fecha_de_creacion"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = groups.locator_contact_groups(prepare.classify(df)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert {(r.group_id, r.group_size) for r in found} == {("a0000@x.io", 2000)} and len(found) == 2000
+    assert max(Counter(r.task for r in found).values()) < 1000
