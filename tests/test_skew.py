@@ -22,7 +22,7 @@ def skewed(spark, data_root, tmp_path_factory):
         "agency", F.when(~hot & (F.abs(F.xxhash64("Localizador")) % 2 == 0), F.lit("WEB")).otherwise(F.col("agency"))
     )
     out.write.parquet(f"{folder}/contact_rows.parquet")
-    for name in ("stored_daily", "stored_domains", "stored_history", "report_requests", "refresh_runs"):
+    for name in ("stored_daily", "stored_domains", "stored_history", "report_requests", "refresh_runs", "contact_changes"):
         read_table(spark, f"{data_root}/sf0.01", name).write.parquet(f"{folder}/{name}.parquet")
     read_table(spark, f"{data_root}/sf0.01", "contact_import").write.parquet(f"{folder}/contact_import.parquet")
     return folder
