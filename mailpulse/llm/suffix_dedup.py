@@ -6,13 +6,16 @@ puts one more symbol before every text and inserts the suffix this makes.
 Its place follows from the order so far, since suffixes with equal first
 symbols are ordered as what remains of them; so a round reads and rewrites
 the order once from front to end, like a merge of sequential files. A symbol
-has eight bytes, so a text takes part once for each of eight alignments and
-a 200-byte string is 25 symbols.
+has 40 bytes, so a text takes part once for each of 40 alignments, a 200-byte
+string is five symbols, and a few rounds complete the order. Symbols may stand
+in any fixed order; theirs is that of their hashes.
 
 Only text that may repeat enters a collection, and texts that may share a
 string enter the same one. Every 200-byte string is filed under the smallest
 hash of the 24-byte strings in it. Stretches of text filed together are the
 texts of a collection; those whose hash occurs once in the corpus are left out.
+So are those whose hash occurs in copies of one stretch only: they repeat as a
+whole, and no other text can share a string with them.
 """
 
 from __future__ import annotations
@@ -28,11 +31,11 @@ from mailpulse.llm.frames import by_key, kept_copy
 from mailpulse.llm.text import column_bytes, mix, slices
 
 LENGTH = 200
-SYMBOL = 8
+SYMBOL = 40
 SYMBOLS = LENGTH // SYMBOL
 ANCHOR = 24
 # Bytes of text whose suffixes are ordered together; groups that may share a string stay whole.
-COLLECTION_BYTES = 1 << 19
+COLLECTION_BYTES = 1 << 17
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = _U64(28)
@@ -125,9 +128,7 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     ``data`` holds the texts one after the other, ``bounds`` their n + 1 offsets.
     """
     found = np.zeros(len(data), dtype=bool)
-    padded = np.concatenate([data, np.zeros(SYMBOL, dtype=np.uint8)])
-    symbols = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
-    _, rank = np.unique(symbols[:-1], return_inverse=True)
+    _, rank = np.unique(_rolling(data, SYMBOL), return_inverse=True)
     # A suffix sorts by its first symbol's rank, then by where the rest of it stands.
     first_key = rank.astype(np.int64) << np.int64(32)
     # One text for each alignment; ``at`` is where its latest suffix starts, ``place`` where that stands in the order.
@@ -172,7 +173,7 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _common(rank: np.ndarray, left: np.ndarray, right: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether two suffixes have 25 symbols in common, all inside their own texts."""
+    """Whether two suffixes have a string's symbols in common, all inside their own texts."""
     active = np.flatnonzero(rank[left] == rank[right])
     both = np.stack([left[active], right[active]])
     room = bounds[np.searchsorted(bounds, both, side="right")] - both
@@ -269,8 +270,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ),
         "stretches",
     )
-    shared = filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    one_content = (F.min("content") == F.max("content")).alias("one_content")
+    shared = filed.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), one_content).where("n > 1").drop("n")
     places = kept_copy(filed.join(kept_copy(shared, "shared-anchors"), "anchor"), "shared-stretches")
+    whole = places.where("one_content").select(
+        *row, F.array(F.struct(F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))).alias("spans")
+    )
+    places = places.where("not one_content")
     distinct = places.groupBy("anchor", "content").agg(
         F.min(F.struct(*row, "first", "last")).alias("one"), F.count(F.lit(1)).alias("copies")
     )
@@ -290,7 +296,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = places.join(judged, ["anchor", "content"]).select(
         *row, F.transform("spans", lambda s: F.struct((s["start"] + F.col("first")).alias("start"), (s["end"] + F.col("first")).alias("end"))).alias("spans")
     )
-    spans = kept_copy(found.groupBy(*row).agg(F.flatten(F.collect_set("spans")).alias("spans")), "spans")
+    spans = kept_copy(found.unionByName(whole).groupBy(*row).agg(F.flatten(F.collect_set("spans")).alias("spans")), "spans")
     return by_key(texts, spans, row).select("doc_id", "text", "spans").mapInArrow(
         _without,
         "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary",

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -77,6 +78,19 @@ def test_repeated_strings_equal_brute_force(spark):
         assert len(row.removed) == len(bytes(covered).replace(b"\0", b" ").split())
 
 
+def test_few_rounds_order_the_suffixes(monkeypatch):
+    passage = prose(1, 60).encode()[:290]
+    texts = [prose(2, 80).encode()[:33] + passage, passage[5:] + prose(3, 80).encode()[:90], prose(4, 80).encode()[:380]]
+    count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    rounds, common = [], suffix_dedup._common
+    monkeypatch.setattr(suffix_dedup, "_common", lambda *args: rounds.append(1) or common(*args))
+    bounds = np.cumsum([0, *map(len, texts)])
+    found = suffix_dedup.repeated_starts(np.frombuffer(b"".join(texts), dtype=np.uint8), bounds)
+    assert found.tolist() == [count[t[i : i + 200]] > 1 for t in texts for i in range(len(t))]
+    # Two comparisons a round; a text of 380 bytes has at most nine whole symbols.
+    assert found.sum() == 2 * 86 and len(rounds) <= 2 * 9
+
+
 def test_exact_duplicates(spark, tmp_path):
     odd_documents(spark).write.parquet(f"{tmp_path}/docs.parquet")
     groups = defaultdict(list)
