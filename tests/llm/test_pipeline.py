@@ -94,3 +94,11 @@ def test_report_counts_what_every_stage_keeps(spark, folder, tokens):
 
     encoded = corpus_pipeline.run(spark, folder).groupBy("source").agg(F.count("*"), F.sum("n_tokens")).collect()
     assert {s: (n, t) for s, n, t in encoded} == {s: report[5, s][::2] for s in ("a", "b", None)}
+
+
+def test_report_encodes_each_text_once(spark, folder, monkeypatch):
+    encode, n_texts = corpus_pipeline.bpe.encode_texts, []
+    monkeypatch.setattr(corpus_pipeline.bpe, "encode_texts", lambda docs, *rest: n_texts.append(docs.count()) or encode(docs, *rest))
+    report = corpus_pipeline.report(spark, folder).collect()
+    # The blocks, the documents, and the 14 texts that lose their footer.
+    assert n_texts == [sum(r.n_documents for r in report if r.step == 5), 450, 14]
